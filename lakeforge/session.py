@@ -33,14 +33,17 @@ def build_session(app: str = "lakeforge", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and written tables.
+
+    Taken from ``spark.checkpoint.dir``.  When the session names none, a folder
+    inside the session's warehouse directory is used and registered as the
+    checkpoint directory, so ``DataFrame.checkpoint`` works too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that persist tables or stream "
-            "positions need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_lakeforge_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
