@@ -70,10 +70,10 @@ def line_length(positions: Column | str) -> Column:
     pos = _col(positions)
 
     def step(acc: Column, i: Column) -> Column:
-        a = F.element_at(pos, i)
-        b = F.element_at(pos, i + 1)
-        seg = haversine(F.element_at(a, 1), F.element_at(a, 2),
-                        F.element_at(b, 1), F.element_at(b, 2))
+        a = F.try_element_at(pos, i)
+        b = F.try_element_at(pos, i + 1)
+        seg = haversine(F.try_element_at(a, F.lit(1)), F.try_element_at(a, F.lit(2)),
+                        F.try_element_at(b, F.lit(1)), F.try_element_at(b, F.lit(2)))
         return acc + seg
 
     n = F.size(pos)
@@ -83,11 +83,11 @@ def line_length(positions: Column | str) -> Column:
 
 
 def lngs(positions: Column | str) -> Column:
-    return F.transform(_col(positions), lambda p: F.element_at(p, 1))
+    return F.transform(_col(positions), lambda p: F.try_element_at(p, F.lit(1)))
 
 
 def lats(positions: Column | str) -> Column:
-    return F.transform(_col(positions), lambda p: F.element_at(p, 2))
+    return F.transform(_col(positions), lambda p: F.try_element_at(p, F.lit(2)))
 
 
 def search_lng_halfwidth(lat: Column, radius_m: float) -> Column:
