@@ -150,3 +150,15 @@ def enhanced_rows_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_country_activity(spark: SparkSession, folder: str) -> DataFrame:
     return gl.daily_country_activity(_enhanced(spark, folder))
+
+
+def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered file once into a new typed log table, run twice to show a
+    rerun adds nothing, and return the table."""
+    from ..streaming.ingest import load_new_files
+    target = fresh_location(spark, "loaded_logs")
+    quarantine = fresh_location(spark, "log_quarantine")
+    deliveries = _deliveries(spark, folder)
+    load_new_files(spark, deliveries, target, quarantine)
+    load_new_files(spark, deliveries, target, quarantine)
+    return spark.read.parquet(target)
