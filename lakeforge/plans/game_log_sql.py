@@ -144,3 +144,7 @@ WHERE rn > 1"""
 RAW_LOG_SEARCH = """SELECT file_name, delivered_at,
        (length(body) - length(replace(body, 'User_Login', ''))) // length('User_Login') AS matches
 FROM log_deliveries WHERE contains(body, 'User_Login')"""
+
+ENHANCED_TABLE = f"""WITH {ENHANCED_CTE} SELECT * FROM enhanced"""
+
+LOADED_LOGS = """SELECT * FROM loaded_logs"""

@@ -140,3 +140,6 @@ FROM typed"""
 UPDATE_PUBLISHED_POINTS = f"""SELECT point_id, trail_name, coord_pair, distance_to_melanies,
        CASE WHEN point_id = 1 THEN 'I am amazing' ELSE user_name END AS user_name
 FROM ({PUBLISHED_TRAIL_POINTS})"""
+
+TRAIL_POINTS_WITH_DISTANCE = f"""WITH {_TYPED}
+SELECT *, {_hav(_CAFE[0], _CAFE[1], 'lng', 'lat')} AS distance_to_melanies FROM typed"""
