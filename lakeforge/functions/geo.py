@@ -64,22 +64,19 @@ def fixed_text(x: Column | str, scale: int = 8) -> Column:
 def line_length(positions: Column | str) -> Column:
     """Length in metres along consecutive positions; 0 for a single position.
 
-    Evaluated inside the JVM with ``aggregate`` over vertex indexes, so a line
-    never leaves its row.
+    Consecutive pairs come from zipping the line with itself shifted by one,
+    so each vertex is visited once and the line never leaves its row.
     """
     pos = _col(positions)
+    n = F.size(pos)
 
-    def step(acc: Column, i: Column) -> Column:
-        a = F.try_element_at(pos, i)
-        b = F.try_element_at(pos, i + 1)
-        seg = haversine(F.try_element_at(a, F.lit(1)), F.try_element_at(a, F.lit(2)),
-                        F.try_element_at(b, F.lit(1)), F.try_element_at(b, F.lit(2)))
-        return acc + seg
+    def segment(a: Column, b: Column) -> Column:
+        return haversine(F.try_element_at(a, F.lit(1)), F.try_element_at(a, F.lit(2)),
+                         F.try_element_at(b, F.lit(1)), F.try_element_at(b, F.lit(2)))
 
-    n = F.size(pos)
-    return F.when(pos.isNull(), F.lit(None).cast("double")).when(
-        n <= 1, F.lit(0.0)).otherwise(
-        F.aggregate(F.sequence(F.lit(1), n - 1), F.lit(0.0), step))
+    segments = F.zip_with(F.slice(pos, 1, n - 1), F.slice(pos, 2, n - 1), segment)
+    total = F.aggregate(segments, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(pos.isNull(), F.lit(None).cast("double")).when(n <= 1, F.lit(0.0)).otherwise(total)
 
 
 def lngs(positions: Column | str) -> Column:
