@@ -20,16 +20,14 @@ def ipv4_to_int(address: Column | str) -> Column:
     """Integer form a*2^24 + b*2^16 + c*2^8 + d of a dotted IPv4 text.
 
     NULL for anything that is not exactly four groups of 1-3 digits with values
-    0-255: padded text, IPv6, empty text and NULL all give NULL.
+    0-255: padded text, IPv6, empty text and NULL all give NULL.  The text is
+    split once and folded group by group; a group over 255 turns the sum NULL.
     """
     text = _col(address)
-    parts = F.split(text, r"\.")
-    octets = [F.try_element_at(parts, F.lit(i + 1)).try_cast("bigint") for i in range(4)]
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(text.rlike(IPV4_SHAPE) & in_range, value)
+    folded = F.aggregate(
+        F.split(text, r"\."), F.lit(0).cast("bigint"),
+        lambda acc, part: acc * 256 + F.when(part.cast("int") <= 255, part.cast("bigint")))
+    return F.when(text.rlike(IPV4_SHAPE), folded)
 
 
 def ipv4_block(ip_int: Column | str, width: int = BLOCK_SIZE) -> Column:

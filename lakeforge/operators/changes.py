@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,16 +44,14 @@ def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                null_safe: bool = True) -> DataFrame:
-    """One row per key: the smallest by ``order`` (NULL key parts form one group).
+    """One row per key: the first by ``order`` (NULL key parts form one group).
 
-    Runs as a grouped ``min`` over a struct of (order columns, row), so the
-    partial aggregate shrinks copies before the shuffle.
+    One shuffle on the key and one sort inside each partition; keys are
+    spread over tasks, so one busy key owner does not land in a single task
+    unless it also owns a single key.
     """
-    others = [c for c in df.columns if c not in keys]
-    sort_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                           *[F.col(c) for c in others])
-    best = df.groupBy(*keys).agg(F.min(sort_struct).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
 def merge_update(target: DataFrame, source: DataFrame, on: Mapping[str, str],

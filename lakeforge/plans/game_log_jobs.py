@@ -17,11 +17,11 @@ from . import game_logs as gl
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "loaded_logs")
+    return read_table(spark, folder, "loaded_logs", fact=True)
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_deliveries")
+    return read_table(spark, folder, "log_deliveries", fact=True)
 
 
 def _locations(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,7 +275,7 @@ def session_lengths(enhanced: DataFrame, carry: Sequence[str] = ()) -> DataFrame
         .withColumn("_chunk", F.floor(epoch_minutes("login") / SESSION_CHUNK_MINUTES))
     within = e.withColumn("logout", F.lead("login").over(
         Window.partitionBy("gamer_name", "_chunk").orderBy("login")))
-    firsts = e.groupBy("gamer_name", "_chunk").agg(F.min("login").alias("_first"))
+    firsts = within.groupBy("gamer_name", "_chunk").agg(F.min("login").alias("_first"))
     nexts = firsts.withColumn("_next_first", F.lead("_first").over(
         Window.partitionBy("gamer_name").orderBy("_chunk"))).drop("_first")
     done = within.where(F.col("logout").isNotNull())

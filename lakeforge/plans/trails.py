@@ -182,7 +182,7 @@ def rename_publisher(published: DataFrame, point_id: int = 1, user: str = "I am
 # ------------------------------------------------------------------ jobs over a table folder
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_points(read_table(spark, folder, "trail_points"))
+    return typed_points(read_table(spark, folder, "trail_points", fact=True))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def user_activity(typed_tweets: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs over a table folder
 
 def _tweets(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tweets")
+    return read_table(spark, folder, "tweets", fact=True)
 
 
 def tweet_hashtags(spark: SparkSession, folder: str) -> DataFrame:

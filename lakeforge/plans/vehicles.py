@@ -92,7 +92,7 @@ def _decoded(spark: SparkSession, folder: str, stock: DataFrame | None = None) -
     def t(name: str) -> DataFrame:
         return read_table(spark, folder, name)
 
-    return decode(stock if stock is not None else t("lot_stock"), t("wmi_to_manuf"), t("manuf_to_make"),
+    return decode(stock if stock is not None else read_table(spark, folder, "lot_stock", fact=True), t("wmi_to_manuf"), t("manuf_to_make"),
                   t("manuf_plants"), t("make_model_vds"))
 
 
@@ -107,7 +107,7 @@ def ambiguous_vins(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Store the stock table, report ambiguous VINs, and rewrite the stock table filled."""
     location = fresh_location(spark, "lot_stock")
-    stock_table(read_table(spark, folder, "lot_stock")).write.parquet(location)
+    stock_table(read_table(spark, folder, "lot_stock", fact=True)).write.parquet(location)
     stock = spark.read.parquet(location)
     undecoded = stock.where(F.col("manuf_name").isNull())
     decoded = _decoded(spark, folder, undecoded)
@@ -117,5 +117,5 @@ def backfill_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undecoded_vins(spark: SparkSession, folder: str) -> DataFrame:
-    stock = stock_table(read_table(spark, folder, "lot_stock"))
+    stock = stock_table(read_table(spark, folder, "lot_stock", fact=True))
     return remaining(backfill(stock, _decoded(spark, folder)))

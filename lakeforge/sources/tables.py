@@ -9,6 +9,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazy scan of ``<folder>/<name>.parquet``; projections and filters reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table written as one file with one row group is read by one task, and
+    every stage up to the first shuffle inherits that.  Large inputs already
+    come in many splits, so this is a no-op at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, fact: bool = False) -> DataFrame:
+    """Lazy scan of ``<folder>/<name>.parquet``; projections and filters reach the scan.
+
+    ``fact`` marks a table that grows with the data; its scan is spread over
+    all cores when it arrives in too few splits.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if fact else df
