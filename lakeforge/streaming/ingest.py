@@ -92,3 +92,22 @@ def changes_stream(spark: SparkSession, table: str, schema: StructType, delivery
     w = src.writeStream.format("parquet").option("path", delivery).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
+
+
+class StrictLoadError(RuntimeError):
+    """Raised when a strict load finds files that would break it; nothing is appended."""
+
+
+def strict_load(spark: SparkSession, deliveries: DataFrame, target: str, quarantine: str) -> None:
+    """Load all files only if every file passes validation.
+
+    Failing files (with their first reason) are written to ``quarantine`` and
+    the load stops before appending anything to ``target``.
+    """
+    from ..plans.game_logs import strict_validation
+    failing = strict_validation(deliveries)
+    failing.write.mode("append").parquet(quarantine)
+    n = spark.read.parquet(quarantine).join(deliveries.select("file_name"), "file_name", "left_semi").count()
+    if n:
+        raise StrictLoadError(f"{n} delivered files fail validation; see {quarantine}")
+    typed_load(deliveries).write.mode("append").parquet(target)
