@@ -162,3 +162,7 @@ def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
     load_new_files(spark, deliveries, target, quarantine)
     load_new_files(spark, deliveries, target, quarantine)
     return spark.read.parquet(target)
+
+
+def gamer_roaming(spark: SparkSession, folder: str) -> DataFrame:
+    return gl.gamer_roaming(_enhanced(spark, folder))

@@ -148,3 +148,9 @@ FROM log_deliveries WHERE contains(body, 'User_Login')"""
 ENHANCED_TABLE = f"""WITH {ENHANCED_CTE} SELECT * FROM enhanced"""
 
 LOADED_LOGS = """SELECT * FROM loaded_logs"""
+
+GAMER_ROAMING = f"""WITH {ENHANCED_CTE}
+SELECT gamer_name, count(*) AS countries, string_agg(country, ', ' ORDER BY country) AS country_list,
+       CAST(sum(n) AS BIGINT) AS events
+FROM (SELECT gamer_name, country, count(*) AS n FROM enhanced WHERE country IS NOT NULL GROUP BY ALL)
+GROUP BY gamer_name HAVING count(*) > 1"""

@@ -354,3 +354,18 @@ def daily_country_activity(enhanced: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("gamer_name").alias("gamers"),
         F.sum(F.when(F.col("game_event_name") == "login", 1).otherwise(0)).cast("bigint").alias("logins"))
+
+
+def gamer_roaming(enhanced: DataFrame) -> DataFrame:
+    """Gamers located in more than one country: how many, which, and their events.
+
+    Counts are combined per (gamer, country) first, so a very active gamer's
+    rows are reduced before the per-gamer step.
+    """
+    per_country = enhanced.where(F.col("country").isNotNull()) \
+        .groupBy("gamer_name", "country").agg(F.count(F.lit(1)).alias("n"))
+    per_gamer = per_country.groupBy("gamer_name").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.array_join(F.sort_array(F.collect_list("country")), ", ").alias("country_list"),
+        F.sum("n").cast("bigint").alias("events"))
+    return per_gamer.where(F.col("countries") > 1)

@@ -143,3 +143,9 @@ FROM ({PUBLISHED_TRAIL_POINTS})"""
 
 TRAIL_POINTS_WITH_DISTANCE = f"""WITH {_TYPED}
 SELECT *, {_hav(_CAFE[0], _CAFE[1], 'lng', 'lat')} AS distance_to_melanies FROM typed"""
+
+TRAIL_LENGTHS_BY_SURFACE = f"""WITH {_FEATURES}, {_FEATURE_STATS}
+SELECT json_extract_string(f.f, '$.properties.surface') AS surface, count(*) AS features,
+       CAST(sum(CASE WHEN json_extract_string(f.f, '$.geometry.type') = 'LineString' THEN 1 ELSE 0 END) AS BIGINT) AS lines,
+       coalesce(sum(CASE WHEN json_extract_string(f.f, '$.geometry.type') = 'LineString' THEN s.len END), 0.0) AS total_length
+FROM feats f LEFT JOIN fstats s USING (file_name, feature_index) GROUP BY 1"""

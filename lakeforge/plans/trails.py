@@ -132,6 +132,19 @@ def all_features(files: DataFrame) -> DataFrame:
         *_bounds(positions))
 
 
+def lengths_by_surface(files: DataFrame) -> DataFrame:
+    """Features, line features and total line length per GeoJSON ``surface`` property (NULL is a group)."""
+    d = geojson_documents(files)
+    feats = d.select(F.explode(F.try_variant_get("doc", "$.features", "array<variant>")).alias("f"))
+    geometry = F.try_variant_get("f", "$.geometry", "variant")
+    rows = feats.select(doc.field("f", "$.properties.surface").alias("surface"),
+                        doc.field("f", "$.geometry.type").alias("kind"), _length(geometry).alias("len"))
+    return rows.groupBy("surface").agg(
+        F.count(F.lit(1)).alias("features"),
+        F.sum(F.when(F.col("kind") == "LineString", 1).otherwise(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "LineString", F.col("len"))), F.lit(0.0)).alias("total_length"))
+
+
 def vertices(files: DataFrame) -> DataFrame:
     """One row per position of each LineString or Point feature, with optional altitude."""
     d = geojson_documents(files)
@@ -220,6 +233,10 @@ def geojson_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return vertices(_files(spark, folder))
 
 
+def trail_lengths_by_surface(spark: SparkSession, folder: str) -> DataFrame:
+    return lengths_by_surface(_files(spark, folder))
+
+
 def trails_with_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return trails_and_boundaries(_files(spark, folder), _typed(spark, folder))
 

@@ -24,6 +24,7 @@ CASES = [
     (jobs.gamer_timelines, sql.GAMER_TIMELINES),
     (jobs.enhanced_rows_by_zone, sql.ENHANCED_ROWS_BY_ZONE),
     (jobs.daily_country_activity, sql.DAILY_COUNTRY_ACTIVITY),
+    (jobs.gamer_roaming, sql.GAMER_ROAMING),
     (jobs.ip_keys, sql.IP_KEYS),
     (jobs.ip_range_matches, sql.IP_RANGE_MATCHES),
     (jobs.unlocated_log_rows, sql.UNLOCATED_LOG_ROWS),

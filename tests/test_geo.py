@@ -22,6 +22,7 @@ CASES = [
     (trails.geojson_vertices, sql.GEOJSON_VERTICES),
     (trails.geojson_all_features, sql.GEOJSON_ALL_FEATURES),
     (trails.trails_with_boundaries, sql.TRAILS_AND_BOUNDARIES),
+    (trails.trail_lengths_by_surface, sql.TRAIL_LENGTHS_BY_SURFACE),
     (trails.trails_bounding_polygon, sql.TRAILS_BOUNDING_POLYGON),
     (trails.published_trail_points, sql.PUBLISHED_TRAIL_POINTS),
     (trails.update_published_points, sql.UPDATE_PUBLISHED_POINTS),
