@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 
 def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1, step: int = 1,
-               offset: int = 0, ranges: int = 64, relative_error: float = 0.0001) -> DataFrame:
+               offset: int = 0, ranges: int | None = None, relative_error: float = 0.0001) -> DataFrame:
     """Give every row id = start + step * (offset + rank - 1), rank by ``order_col``.
 
     ``order_col`` must be unique and non-NULL.  A global ``row_number`` would
     send every row through one task; instead rows are cut into ``ranges``
     ordered key ranges (approximate quantiles), ranked inside each range in
     parallel, and shifted by the row count of all earlier ranges.  Only the
-    per-range counts (at most ``ranges`` rows) are broadcast.
+    per-range counts (at most ``ranges`` rows) are broadcast.  By default
+    there are four ranges per shuffle partition, so range size follows the
+    cluster's partition sizing.
     """
+    if ranges is None:
+        ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if ranges > 1 else []
     bucket = F.lit(0)

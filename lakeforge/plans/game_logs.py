@@ -123,18 +123,20 @@ def raw_search(deliveries: DataFrame, text: str) -> DataFrame:
 def resent_files(deliveries: DataFrame) -> DataFrame:
     """Files whose body repeats an earlier delivery byte for byte, with the original.
 
-    Bodies are reduced to a SHA-256 digest and their length before the shuffle,
-    so only short keys move between tasks.
+    Bodies are reduced to a SHA-256 digest and their length before any
+    shuffle.  The original of each body is found by a grouped minimum (combined
+    map-side, so a body delivered very many times, such as an empty array,
+    never gathers in one task) and joined back on the digest.
     """
     keyed = deliveries.select("file_name", "delivered_at",
                               F.sha2(F.col("body"), 256).alias("h"), F.length("body").alias("len"))
-    w = Window.partitionBy("h", "len").orderBy("delivered_at", "file_name")
-    ranked = keyed.withColumn("_rank", F.row_number().over(w)) \
-        .withColumn("original_file_name", F.first("file_name").over(w)) \
-        .withColumn("_orig_at", F.first("delivered_at").over(w))
+    originals = keyed.groupBy("h", "len").agg(
+        F.min(F.struct("delivered_at", "file_name")).alias("o"), F.count(F.lit(1)).alias("copies")) \
+        .where(F.col("copies") > 1) \
+        .select("h", "len", F.col("o.file_name").alias("original_file_name"), F.col("o.delivered_at").alias("_orig_at"))
+    j = keyed.join(originals, ["h", "len"]).where(F.col("file_name") != F.col("original_file_name"))
     delay = F.floor((F.unix_micros("delivered_at") - F.unix_micros("_orig_at")) / F.lit(1_000_000))
-    return ranked.where(F.col("_rank") > 1).select(
-        "file_name", "original_file_name", delay.cast("bigint").alias("delay_seconds"))
+    return j.select("file_name", "original_file_name", delay.cast("bigint").alias("delay_seconds"))
 
 
 def stage_tallies(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
