@@ -107,15 +107,19 @@ def add_column(df: DataFrame, name: str, type_name: str, default: Column | None
     return df.withColumn(name, value.cast(type_name))
 
 
-def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]) -> DataFrame:
-    """Shape rows to a table schema; omitted columns take their default or NULL."""
+def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column],
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Shape rows to a table schema; omitted columns take their default or NULL.
+
+    ``keep`` names extra input columns to carry after the table's columns.
+    """
     cols = []
     for f in schema.fields:
         if f.name in rows.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
-    return rows.select(*cols)
+    return rows.select(*cols, *keep)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1, step: int = 1,
-               offset: int = 0, ranges: int | None = None, relative_error: float = 0.0001) -> DataFrame:
+               offset: int = 0, ranges: int | None = None, relative_error: float = 0.0001,
+               cuts_from: DataFrame | None = None) -> DataFrame:
     """Give every row id = start + step * (offset + rank - 1), rank by ``order_col``.
 
     ``order_col`` must be unique and non-NULL.  A global ``row_number`` would
@@ -16,12 +17,15 @@ def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1, step:
     parallel, and shifted by the row count of all earlier ranges.  Only the
     per-range counts (at most ``ranges`` rows) are broadcast.  By default
     there are four ranges per shuffle partition, so range size follows the
-    cluster's partition sizing.
+    cluster's partition sizing.  Range bounds only need to split the key
+    space, not to be exact, so ``cuts_from`` may name a cheaper DataFrame
+    holding the same key column (such as the un-joined input) to take them from.
     """
     if ranges is None:
         ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, relative_error))) if ranges > 1 else []
+    source = cuts_from if cuts_from is not None else df
+    cuts = sorted(set(source.approxQuantile(order_col, probs, relative_error))) if ranges > 1 else []
     bucket = F.lit(0)
     for cut in cuts:
         bucket = bucket + F.when(F.col(order_col) > F.lit(cut), 1).otherwise(0)

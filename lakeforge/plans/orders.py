@@ -35,10 +35,10 @@ def build_orders(picks: DataFrame, key: str = "pick_key", start: int = 1, step:
     lists = ordered_listagg(ranked, [key], F.concat(F.col("ingredient"), F.lit(" ")), F.col("ingredient"),
                             "", "ingredients")
     named = lists.join(picks.select(key, "name_on_order").dropDuplicates([key]), key, "left")
-    numbered = assign_ids(named, key, "order_uid", start=start, step=step, offset=offset)
+    numbered = assign_ids(named, key, "order_uid", start=start, step=step, offset=offset,
+                          cuts_from=picks.select(key))
     ts = intake_time if intake_time is not None else F.current_timestamp()
-    shaped = with_defaults(numbered, ORDER_SCHEMA, {"order_filled": F.lit(False), "order_ts": ts})
-    return shaped.join(numbered.select("order_uid", key), "order_uid")
+    return with_defaults(numbered, ORDER_SCHEMA, {"order_filled": F.lit(False), "order_ts": ts}, keep=[key])
 
 
 def order_id_clashes(orders: DataFrame) -> DataFrame:
