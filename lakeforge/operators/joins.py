@@ -53,6 +53,6 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: st
 
 def range_join_nested(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
                       how: str = "inner") -> DataFrame:
-    """The plain theta join, planned as a nested loop; kept as the reference plan."""
+    """The plain theta join, planned as a nested loop; kept as the baseline plan for comparisons."""
     cond = (points[point] >= ranges[lo]) & (points[point] <= ranges[hi])
     return points.join(ranges, cond, how)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the game-log jobs return.
+"""Expected results as DuckDB SQL, stating what the game-log jobs return.
 
 Each constant reads tables registered as views under their own names and is
 compared with the matching job in the tests.  They are written the plain way

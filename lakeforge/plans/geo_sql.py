@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the trail and place jobs return.
+"""Expected results as DuckDB SQL, stating what the trail and place jobs return.
 
 Distances are spelled out as the haversine formula; NULL coordinates are
 guarded first because DuckDB's ``least`` skips NULLs.

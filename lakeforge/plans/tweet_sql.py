@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the tweet jobs return."""
+"""Expected results as DuckDB SQL, stating what the tweet jobs return."""
 
 _DOCS = """docs AS (
   SELECT j, CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.id') AS BIGINT) END AS tweet_id,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the vehicle jobs return."""
+"""Expected results as DuckDB SQL, stating what the vehicle jobs return."""
 
 _DECODED = """decoded AS (
   SELECT v.vin, w.manuf_name, w.vehicle_type, m.make_name, p.plant_name, v.model_year, d.model_name,

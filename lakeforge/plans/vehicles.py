@@ -41,7 +41,7 @@ def vin_codes(vins: DataFrame) -> DataFrame:
 def decode(stock: DataFrame, wmi: DataFrame, makes: DataFrame, plants: DataFrame, models: DataFrame) -> DataFrame:
     """Every decoding of every distinct VIN; a VIN missing any lookup gives no row.
 
-    The four lookups are fixed-size reference tables, broadcast after a row
+    The four lookups are fixed-size lookup tables, broadcast after a row
     check, so the VIN side is never shuffled for the joins.
     """
     codes = vin_codes(stock.select("vin").distinct()).where(F.col("model_year").isNotNull())

@@ -1,4 +1,4 @@
-"""Game-log jobs against their reference SQL, plus edge cases built in the test."""
+"""Game-log jobs against SQL stating their expected results, plus edge cases built in the test."""
 
 from datetime import datetime
 
@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, query):
+def test_matches_expected_sql(spark, small, job, query):
     assert_same(job(spark, small), duckdb_over(small), query)
 
 

@@ -1,4 +1,4 @@
-"""Tweet jobs against their reference SQL, plus nested-document edge cases."""
+"""Tweet jobs against SQL stating their expected results, plus nested-document edge cases."""
 
 import pytest
 
@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, query):
+def test_matches_expected_sql(spark, small, job, query):
     assert_same(job(spark, small), duckdb_over(small), query)
 
 
