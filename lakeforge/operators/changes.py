@@ -44,14 +44,17 @@ def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                null_safe: bool = True) -> DataFrame:
-    """One row per key: the first by ``order`` (NULL key parts form one group).
+    """One row per key: the smallest by ``order`` (NULL key parts form one group).
 
-    One shuffle on the key and one sort inside each partition; keys are
-    spread over tasks, so one busy key owner does not land in a single task
-    unless it also owns a single key.
+    A grouped ``min`` over a struct of (order columns, row): the partial
+    aggregate keeps one row per key on the map side, so copies of a key
+    collapse before the shuffle and a key holding a large share of the rows
+    never reaches one task in full.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+    others = [c for c in df.columns if c not in keys]
+    best = F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in others]))
+    g = df.groupBy(*keys).agg(best.alias("_best"))
+    return g.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def merge_update(target: DataFrame, source: DataFrame, on: Mapping[str, str],

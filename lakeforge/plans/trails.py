@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from ..functions import documents as doc
 from ..functions import geo
+from ..operators.aggregates import ordered_listagg
 from ..operators.changes import publish, rewrite_table, update_where
 from ..session import fresh_location
 from ..sources.tables import read_table
@@ -47,30 +48,50 @@ def points_with_distance(typed: DataFrame) -> DataFrame:
     return typed.withColumn("distance_to_melanies", geo.distance_to("lng", "lat"))
 
 
-def assembled_lines(typed: DataFrame) -> DataFrame:
+# Points per chunk when a trail's vertices are assembled in parallel pieces.
+LINE_CHUNK_POINTS = 2048
+
+
+def assembled_lines(typed: DataFrame, chunk_points: int = LINE_CHUNK_POINTS) -> DataFrame:
     """Per trail: ordered vertices as WKT and GeoJSON text, length, count and bounds.
 
-    One grouped aggregation per trail; a trail's vertices are bounded by the
-    trail itself, and the length is computed in the JVM from the sorted array.
+    Vertices are ordered by point id (copies of a point are consecutive) and
+    processed in chunks of ``chunk_points`` ids, so a trail with a very
+    large share of all points is still spread over many tasks: segment
+    lengths come from ``lag`` inside each chunk plus one joining segment
+    between consecutive chunks, and the texts are joined per chunk first,
+    then per trail.
     """
-    pts = typed.where(F.col("coord_pair").isNotNull())
-    g = pts.groupBy("trail_name").agg(
-        F.sort_array(F.collect_list(F.struct("point_id", "lng", "lat", "coord_pair"))).alias("v"))
-    positions = F.transform("v", lambda p: F.array(p["lng"].cast("double"), p["lat"].cast("double")))
-    pairs = F.transform("v", lambda p: F.concat(F.lit("["), p["lng"].cast("string"), F.lit(","),
-                                                p["lat"].cast("string"), F.lit("]")))
-    return g.select(
+    pts = typed.where(F.col("coord_pair").isNotNull()).select(
+        "trail_name", "point_id", "lng", "lat", "coord_pair",
+        F.floor(F.col("point_id") / chunk_points).alias("_chunk"))
+    order = ["point_id", "lng", "lat"]
+    w = Window.partitionBy("trail_name", "_chunk").orderBy(*order)
+    dlng, dlat = F.col("lng").cast("double"), F.col("lat").cast("double")
+    seg = pts.withColumn("_seg", F.coalesce(geo.haversine(F.lag(dlng).over(w), F.lag(dlat).over(w), dlng, dlat),
+                                            F.lit(0.0)))
+    point = F.struct(*[F.col(c) for c in order])
+    chunks = seg.groupBy("trail_name", "_chunk").agg(
+        F.sum("_seg").alias("_inner"), F.count(F.lit(1)).alias("_n"),
+        F.min(point).alias("_first"), F.max(point).alias("_last"),
+        F.min("lng").alias("_minx"), F.max("lng").alias("_maxx"), F.min("lat").alias("_miny"), F.max("lat").alias("_maxy"))
+    prev = F.lag("_last").over(Window.partitionBy("trail_name").orderBy("_chunk"))
+    joins = chunks.withColumn("_prev", prev).withColumn("_join", F.coalesce(geo.haversine(
+        F.col("_prev.lng").cast("double"), F.col("_prev.lat").cast("double"),
+        F.col("_first.lng").cast("double"), F.col("_first.lat").cast("double")), F.lit(0.0)))
+    stats = joins.groupBy("trail_name").agg(
+        (F.sum("_inner") + F.sum("_join")).alias("trail_length"), F.sum("_n").cast("bigint").alias("point_count"),
+        F.min("_minx").cast("double").alias("min_eastwest"), F.max("_maxx").cast("double").alias("max_eastwest"),
+        F.min("_miny").cast("double").alias("min_northsouth"), F.max("_maxy").cast("double").alias("max_northsouth"))
+    sort_key = F.struct(*[F.col(c) for c in order])
+    pair = F.concat(F.lit("["), F.col("lng").cast("string"), F.lit(","), F.col("lat").cast("string"), F.lit("]"))
+    wkt = ordered_listagg(pts, ["trail_name"], F.col("coord_pair"), sort_key, ",", "_wkt", chunk=F.col("_chunk"))
+    gj = ordered_listagg(pts, ["trail_name"], pair, sort_key, ",", "_gj", chunk=F.col("_chunk"))
+    return stats.join(wkt, "trail_name").join(gj, "trail_name").select(
         "trail_name",
-        F.concat(F.lit("LINESTRING("), F.array_join(F.transform("v", lambda p: p["coord_pair"]), ","),
-                 F.lit(")")).alias("wkt"),
-        F.concat(F.lit('{"coordinates":['), F.array_join(pairs, ","),
-                 F.lit('],"type":"LineString"}')).alias("geojson"),
-        geo.line_length(positions).alias("trail_length"),
-        F.size("v").cast("bigint").alias("point_count"),
-        F.array_min(F.transform("v", lambda p: p["lng"])).cast("double").alias("min_eastwest"),
-        F.array_max(F.transform("v", lambda p: p["lng"])).cast("double").alias("max_eastwest"),
-        F.array_min(F.transform("v", lambda p: p["lat"])).cast("double").alias("min_northsouth"),
-        F.array_max(F.transform("v", lambda p: p["lat"])).cast("double").alias("max_northsouth"))
+        F.concat(F.lit("LINESTRING("), F.col("_wkt"), F.lit(")")).alias("wkt"),
+        F.concat(F.lit('{"coordinates":['), F.col("_gj"), F.lit('],"type":"LineString"}')).alias("geojson"),
+        "trail_length", "point_count", "min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth")
 
 
 # ------------------------------------------------------------------ GeoJSON files

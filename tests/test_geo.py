@@ -77,3 +77,15 @@ def test_geojson_odd_shapes(spark):
     assert feats[("c", 1)].trail_length is None
     verts = trails.vertices(df).collect()
     assert sorted((v.file_name, v.alt) for v in verts) == [("a", 5.0), ("c", None)]
+
+
+def test_line_chunks_do_not_change_lines(spark, small):
+    typed = trails.typed_points(spark.read.parquet(f"{small}/trail_points.parquet"))
+    whole = {r.trail_name: r for r in trails.assembled_lines(typed, 10**9).collect()}
+    pieces = {r.trail_name: r for r in trails.assembled_lines(typed, 7).collect()}
+    assert whole.keys() == pieces.keys()
+    for name, r in whole.items():
+        p = pieces[name]
+        assert (r.wkt, r.geojson, r.point_count, r.min_eastwest, r.max_northsouth) == \
+            (p.wkt, p.geojson, p.point_count, p.min_eastwest, p.max_northsouth)
+        assert abs(r.trail_length - p.trail_length) < 1e-6
