@@ -8,7 +8,6 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from ..functions import documents as doc
 from ..functions import geo
-from ..operators.aggregates import ordered_listagg
 from ..operators.changes import publish, rewrite_table, update_where
 from ..session import fresh_location
 from ..sources.tables import read_table
@@ -71,26 +70,32 @@ def assembled_lines(typed: DataFrame, chunk_points: int = LINE_CHUNK_POINTS) ->
     seg = pts.withColumn("_seg", F.coalesce(geo.haversine(F.lag(dlng).over(w), F.lag(dlat).over(w), dlng, dlat),
                                             F.lit(0.0)))
     point = F.struct(*[F.col(c) for c in order])
+    pair = F.concat(F.lit("["), F.col("lng").cast("string"), F.lit(","), F.col("lat").cast("string"), F.lit("]"))
+    # Grouping by (trail, chunk) reuses the window's partitioning, so texts and
+    # sums of a chunk are built without another shuffle of the points.
     chunks = seg.groupBy("trail_name", "_chunk").agg(
         F.sum("_seg").alias("_inner"), F.count(F.lit(1)).alias("_n"),
         F.min(point).alias("_first"), F.max(point).alias("_last"),
-        F.min("lng").alias("_minx"), F.max("lng").alias("_maxx"), F.min("lat").alias("_miny"), F.max("lat").alias("_maxy"))
+        F.min("lng").alias("_minx"), F.max("lng").alias("_maxx"), F.min("lat").alias("_miny"), F.max("lat").alias("_maxy"),
+        F.sort_array(F.collect_list(F.struct(point.alias("k"), F.col("coord_pair").alias("w"), pair.alias("g"))))
+        .alias("_items"))
+    chunks = chunks.withColumn("_wkt", F.array_join(F.transform("_items", lambda x: x["w"]), ",")) \
+        .withColumn("_gj", F.array_join(F.transform("_items", lambda x: x["g"]), ",")).drop("_items")
     prev = F.lag("_last").over(Window.partitionBy("trail_name").orderBy("_chunk"))
     joins = chunks.withColumn("_prev", prev).withColumn("_join", F.coalesce(geo.haversine(
         F.col("_prev.lng").cast("double"), F.col("_prev.lat").cast("double"),
         F.col("_first.lng").cast("double"), F.col("_first.lat").cast("double")), F.lit(0.0)))
-    stats = joins.groupBy("trail_name").agg(
+    lines = joins.groupBy("trail_name").agg(
         (F.sum("_inner") + F.sum("_join")).alias("trail_length"), F.sum("_n").cast("bigint").alias("point_count"),
         F.min("_minx").cast("double").alias("min_eastwest"), F.max("_maxx").cast("double").alias("max_eastwest"),
-        F.min("_miny").cast("double").alias("min_northsouth"), F.max("_maxy").cast("double").alias("max_northsouth"))
-    sort_key = F.struct(*[F.col(c) for c in order])
-    pair = F.concat(F.lit("["), F.col("lng").cast("string"), F.lit(","), F.col("lat").cast("string"), F.lit("]"))
-    wkt = ordered_listagg(pts, ["trail_name"], F.col("coord_pair"), sort_key, ",", "_wkt", chunk=F.col("_chunk"))
-    gj = ordered_listagg(pts, ["trail_name"], pair, sort_key, ",", "_gj", chunk=F.col("_chunk"))
-    return stats.join(wkt, "trail_name").join(gj, "trail_name").select(
+        F.min("_miny").cast("double").alias("min_northsouth"), F.max("_maxy").cast("double").alias("max_northsouth"),
+        F.sort_array(F.collect_list(F.struct("_chunk", "_wkt", "_gj"))).alias("_parts"))
+    return lines.select(
         "trail_name",
-        F.concat(F.lit("LINESTRING("), F.col("_wkt"), F.lit(")")).alias("wkt"),
-        F.concat(F.lit('{"coordinates":['), F.col("_gj"), F.lit('],"type":"LineString"}')).alias("geojson"),
+        F.concat(F.lit("LINESTRING("), F.array_join(F.transform("_parts", lambda x: x["_wkt"]), ","),
+                 F.lit(")")).alias("wkt"),
+        F.concat(F.lit('{"coordinates":['), F.array_join(F.transform("_parts", lambda x: x["_gj"]), ","),
+                 F.lit('],"type":"LineString"}')).alias("geojson"),
         "trail_length", "point_count", "min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth")
 
 
