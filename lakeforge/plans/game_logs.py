@@ -271,25 +271,23 @@ def session_lengths(enhanced: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     The next event is found in two steps so no task holds all events of a very
     active gamer: a ``lead`` inside (gamer, hour chunk) partitions, then, for
     the last event of each chunk, the first event of the gamer's next
-    non-empty chunk, found from a per-chunk summary.
+    non-empty chunk, taken from a small per-chunk summary.  The window, the
+    summary and the final join all use the same non-null partition keys
+    (gamer text, gamer-is-NULL flag, chunk), so the events are shuffled once.
     """
-    e = enhanced.select("gamer_name", F.col("game_event_ltz").alias("login"), *carry) \
-        .withColumn("_chunk", F.floor(epoch_minutes("login") / SESSION_CHUNK_MINUTES))
-    within = e.withColumn("logout", F.lead("login").over(
-        Window.partitionBy("gamer_name", "_chunk").orderBy("login")))
-    firsts = within.groupBy("gamer_name", "_chunk").agg(F.min("login").alias("_first"))
+    keys = ["_g", "_gnull", "_chunk"]
+    e = enhanced.select("gamer_name", F.col("game_event_ltz").alias("login"), *carry).select(
+        "*", F.coalesce(F.col("gamer_name"), F.lit("")).alias("_g"), F.col("gamer_name").isNull().alias("_gnull"),
+        F.coalesce(F.floor(epoch_minutes("login") / SESSION_CHUNK_MINUTES), F.lit(0)).cast("bigint").alias("_chunk"))
+    within = e.withColumn("_next_in", F.lead("login").over(Window.partitionBy(*keys).orderBy("login")))
+    firsts = within.groupBy(*keys).agg(F.min("login").alias("_first"))
     nexts = firsts.withColumn("_next_first", F.lead("_first").over(
-        Window.partitionBy("gamer_name").orderBy("_chunk"))).drop("_first")
-    done = within.where(F.col("logout").isNotNull())
-    tails = within.where(F.col("logout").isNull()).drop("logout")
-    cond = tails["gamer_name"].eqNullSafe(nexts["gamer_name"]) & (tails["_chunk"] == nexts["_chunk"])
-    tails = tails.join(nexts, cond, "left").select(
-        tails["gamer_name"], "login", *[tails[c] for c in carry], tails["_chunk"],
-        F.col("_next_first").alias("logout"))
-    rows = done.unionByName(tails)
-    length = F.when(F.col("logout").isNull(), F.lit(0)).otherwise(minutes_between("login", "logout"))
-    return rows.select("gamer_name", "login", "logout", length.cast("bigint").alias("game_session_length"),
-                       *carry)
+        Window.partitionBy("_g", "_gnull").orderBy("_chunk"))).drop("_first")
+    rows = within.join(nexts, keys, "left")
+    logout = F.coalesce(F.col("_next_in"), F.col("_next_first"))
+    length = F.when(logout.isNull(), F.lit(0)).otherwise(minutes_between(F.col("login"), logout))
+    return rows.select("gamer_name", "login", logout.alias("logout"),
+                       length.cast("bigint").alias("game_session_length"), *carry)
 
 
 def session_heatmap(enhanced: DataFrame) -> DataFrame:
