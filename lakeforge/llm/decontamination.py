@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeforge.llm.words import shingle_hashes, word_hashes
 from lakeforge.sources.tables import table_path
@@ -93,38 +95,61 @@ class _Items:
                 yield int(i), covered / int(self.sizes[i]), len(tiles), max(t[2] for t in tiles)
 
 
+def item_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of all test items, in blocks of about ``BLOCK_WORDS`` words.
+
+    One block at a time goes to the documents, so memory is bounded for a benchmark of any size.
+    """
+    items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(text_col, F.lit("")).alias("text"))
+    words = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"] // 5
+    blocks = int(words // BLOCK_WORDS) + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        yield [r["item"] for r in rows], [r["text"] for r in rows]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", width: int = WIDTH, coverage: float = COVERAGE) -> DataFrame:
     """Test items that stand in documents: ``id_col``, ``item_col``, ``coverage``, ``n_tiles``, ``longest_tile``.
 
-    The benchmark goes to the documents in blocks of about ``BLOCK_WORDS`` words, so memory is
-    bounded for a benchmark of any size.  Items and texts of fewer than ``width`` words, null texts
-    and empty tables match nothing; of repeated documents or items each row is compared.
+    An item has leaked when tiles of ``width`` words or more cover ``coverage`` of it.  Items and texts of
+    fewer than ``width`` words, null texts and empty tables match nothing; of repeated documents or items
+    each row is compared.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(item_text_col, F.lit("")).alias("text"))
-    total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"] // 5
-    blocks = int(total // BLOCK_WORDS) + 1
-    id_type, item_type = docs.schema[id_col].dataType, benchmark.schema[item_col].dataType
-    schema = f"id {id_type.simpleString()}, item {item_type.simpleString()}, coverage double, n_tiles int, longest_tile int"
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        names, texts = [r["item"] for r in rows], [r["text"] for r in rows]
+    given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    out = given.select("id").join(benchmark.select(F.col(item_col).alias("item")).limit(0), F.lit(True)).withColumns(
+        {"coverage": F.lit(0.0), "n_tiles": F.lit(0), "longest_tile": F.lit(0)}).schema
+    arrow = to_arrow_schema(out)
 
-        def run(batches: Iterator[pa.RecordBatch], names: list = names, texts: list = texts) -> Iterator[pa.RecordBatch]:
+    def finder(names: list, texts: list[str]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = _Items(texts, width)
             for batch in batches:
                 words, ends = word_hashes(batch["text"])
                 leaks = [(n, *leak) for n in range(len(batch)) for leak in known.leaks(words[ends[n]: ends[n + 1]], width, coverage)]
-                yield pa.RecordBatch.from_arrays([
-                    batch["id"].take(pa.array([x[0] for x in leaks], pa.int64())), pa.array([names[x[1]] for x in leaks]).cast(item_arrow),
-                    pa.array([x[2] for x in leaks], pa.float64()), pa.array([x[3] for x in leaks], pa.int32()),
-                    pa.array([x[4] for x in leaks], pa.int32())], names=["id", "item", "coverage", "n_tiles", "longest_tile"])
+                columns = [batch["id"].take(pa.array([x[0] for x in leaks], pa.int64())), [names[x[1]] for x in leaks], *[[x[k] for x in leaks] for k in (2, 3, 4)]]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)], names=arrow.names)
+        return run
+
+    found = [given.mapInArrow(finder(*block), out) for block in item_blocks(benchmark, item_col, item_text_col)]
+    return reduce(DataFrame.unionAll, found).withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                item_text_col: str = "text", width: int = WIDTH, coverage: float = COVERAGE) -> DataFrame:
+    """The rows of ``docs`` in which ``find_leaks`` finds no item, with all their columns."""
+    def cleaner(texts: list[str]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = _Items(texts, width)
+            for batch in batches:
+                words, ends = word_hashes(batch[text_col])
+                clean = [next(known.leaks(words[a:b], width, coverage), None) is None for a, b in zip(ends, ends[1:])]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+        return run
 
-        item_arrow = pa.string() if item_type.simpleString() == "string" else pa.int64() if item_type.simpleString() == "bigint" else pa.int32()
-        part = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
-        found = part if found is None else found.unionAll(part)
-    return found.withColumnsRenamed({"id": id_col, "item": item_col})
+    for _, texts in item_blocks(benchmark, item_col, item_text_col):
+        docs = docs.mapInArrow(cleaner(texts), docs.schema)
+    return docs
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +159,4 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    row = F.monotonically_increasing_id()
-    numbered = docs.withColumn("_row", row)
-    leaks = find_leaks(numbered, benchmark, id_col="_row").select("_row").distinct()
-    return numbered.join(leaks, "_row", "left_anti").drop("_row")
+    return drop_leaked(docs, spark.read.parquet(table_path(folder, "benchmark")))
