@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from lakeforge.llm.storage import stored
 from lakeforge.sources.tables import table_path
 
 END_ID = 2
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 800_000
 
 # Bytes taken by each of the four numbers under a control byte.
 SIZES = np.array([[(c >> (2 * k) & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
@@ -49,10 +50,15 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts piece by piece, so a word that returns is looked up instead of merged again.
 
-    Byte-level tokenizers never join characters across a blank that follows a non-blank, so a text
-    without white space in a row splits at its blanks.  Any other text is encoded whole.
+    A byte-level tokenizer first cuts a text into words, numbers, punctuation and white space, each
+    with the blank before it, and never joins across the cuts.  Pieces follow the same cuts, or
+    coarser ones in texts with apostrophes or underscores.  Texts with white space in a row are encoded whole.
     """
 
+    WHOLE = re.compile(r"\s\s|[\x1c-\x1f]")
+    FINE = re.compile(r" ?\w+| ?[^\w\s]+|\s")
+    COARSE = re.compile(r" ?[^ ]+| ")
+
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -60,19 +66,25 @@ class PieceEncoder:
         self.encode.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.encode.encode_batch(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> np.ndarray:
-        if re.search(r"\s\s", text):
-            return np.frombuffer(self._whole([text])[0], "<u4")
-        first, *pieces = text.split(" ")
+        if self.WHOLE.search(text):
+            return np.frombuffer(self._ids([text])[0], "<u4")
+        pieces = (self.COARSE if "'" in text or "_" in text else self.FINE).findall(text)
         if missing := [p for p in set(pieces) if p not in self.known]:
             if len(self.known) > KNOWN_PIECES:
                 self.known.clear()
                 missing = list(set(pieces))
-            self.known.update(zip(missing, self._whole([f" {p}" for p in missing])))
-        return np.frombuffer(b"".join([*self._whole([first]), *map(self.known.__getitem__, pieces)]), "<u4")
+            self.known.update(zip(missing, self._ids(missing)))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this Python process; tasks that follow each other share what it knows."""
+    return PieceEncoder(tokenizer)
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> tuple[DataFrame, list[int]]:
@@ -89,7 +101,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = PieceEncoder(shared.value), 0
+        encoder, before = piece_encoder(shared.value), 0
         for batch in batches:
             ids = [np.append(encoder(t or ""), end_id).astype("<u4") for t in batch["text"].to_pylist()]
             sizes = np.array([len(i) for i in ids], dtype=np.int64)
