@@ -1,7 +1,7 @@
 """Set-similarity join of documents over word shingles.
 
-Rare shingles come first in every set; two sets as alike as asked share one of the
-first few.  Lists of the sets under each such shingle are kept in blocks with bounds on
+Rare shingles come first in every set; two sets as alike as asked share some of the
+first ones.  Lists of the sets under each such shingle are kept in blocks with bounds on
 size and position, and a set skips the blocks that cannot hold a partner.  What one set's
 comparison has shown is used for the sets like it: a set that already hangs together
 with a block's sets is not compared with them again.
@@ -24,6 +24,7 @@ from lakeforge.sources.tables import table_path
 
 WIDTH = 5
 PERCENT = 80
+COMMON = 5  # rare shingles that a set must share before it is looked at
 SKETCH_BITS = 18
 BLOCK = 256
 PROBES = 2048
@@ -119,8 +120,9 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for s in text_sets(batch["text"], width):
                 sizes.append(len(s))
                 names.append(set_id(s) if len(s) else None)
-                # A partner shares ceil(percent of this set) shingles, so one of the others plus one.
-                few = len(s) - (-(-percent * len(s) // 100)) + 1 if len(s) else 0
+                # A partner has `least` of these shingles, so any `least` - COMMON left out leave COMMON to be found.
+                least = -(-percent * len(s) // 100)
+                few = len(s) - least + min(COMMON, least)
                 rare = np.argsort(order.value[s >> np.uint64(64 - SKETCH_BITS)], kind="stable")[:few]
                 firsts.append(s[rare].view(np.int64))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
@@ -133,7 +135,11 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     distinct = rows.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("rare").alias("rare"))
     entries = distinct.select("set_id", F.col("n").cast("int").alias("n"), F.posexplode("rare").alias("at", "shingle"))
     shared = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared_shingles")
+    # Its smallest partner, too, must be able to have that many in common with it.
+    needed = F.least(F.lit(COMMON), F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100))
     lists = stored(entries.join(shared, "shingle"), "lists")
+    enough = stored(lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("n")).where(F.col("found") >= needed).select("set_id"), "candidate_sets")
+    lists = lists.join(enough, "set_id", "left_semi")
 
     # A set's home is its most shared rare shingle, so like sets share homes; a long list is several blocks.
     home = lists.groupBy("set_id").agg(F.max(F.struct("sets", "shingle")).alias("home"))
