@@ -28,6 +28,7 @@ COMMON = 5  # rare shingles that a set must share before it is looked at
 SKETCH_BITS = 18
 BLOCK = 256
 PROBES = 2048
+SENT_HASHES = 2_000_000  # text hashes sent to all tasks at most, 8 bytes each; more are joined by a shuffle
 
 
 def text_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -131,13 +132,14 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hashed = given.withColumn("text_hash", F.xxhash64("text"))
     rows = stored(hashed.mapInArrow(index, f"id {kind}, text_hash long, n_shingles long, set_id long, rare array<long>"), "shingled")
 
-    # Lists of the sets that have a rare shingle in common; most shingles stand in one set and end here.
-    distinct = rows.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("rare").alias("rare"))
-    entries = distinct.select("set_id", F.col("n").cast("int").alias("n"), F.posexplode("rare").alias("at", "shingle"))
-    shared = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared_shingles")
+    # Lists of the sets that have a rare shingle in common; most shingles stand in one text and end here.
+    entries = rows.where("n_shingles > 0").select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("rare").alias("at", "shingle"))
+    repeated = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("shingle"), "repeated_shingles")
+    lists = stored(entries.join(repeated, "shingle").distinct(), "listed_texts")
+    shared = stored(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared_shingles")
     # Its smallest partner, too, must be able to have that many in common with it.
     needed = F.least(F.lit(COMMON), F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100))
-    lists = stored(entries.join(shared, "shingle"), "lists")
+    lists = stored(lists.join(shared, "shingle"), "lists")
     enough = stored(lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("n")).where(F.col("found") >= needed).select("set_id"), "candidate_sets")
     lists = lists.join(enough, "set_id", "left_semi")
 
@@ -178,10 +180,11 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _needed_sets(hashed: DataFrame, rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Whole shingle sets (``set_id``, ``shingles``) of the sets in ``members``, made again from one text each."""
-    one = rows.where("n_shingles > 0").join(members, "set_id").groupBy("set_id").agg(F.min(F.struct("text_hash", "id")).alias("one"))
-    wanted = stored(one.select(F.col("one.text_hash").alias("wanted_hash"), F.col("one.id").alias("wanted_id")), "wanted_texts")
-    texts = hashed.join(wanted, (hashed["text_hash"] == wanted["wanted_hash"]) & hashed["id"].eqNullSafe(wanted["wanted_id"])).select("text")
+    """Whole shingle sets (``set_id``, ``shingles``) of the sets in ``members``, made again from their texts."""
+    wanted = stored(rows.join(members, "set_id", "left_semi").select(F.col("text_hash").alias("wanted")).distinct(), "wanted_texts")
+    if wanted.count() <= SENT_HASHES:
+        wanted = F.broadcast(wanted)
+    texts = hashed.join(wanted, hashed["text_hash"] == wanted["wanted"], "left_semi").select("text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ from lakeforge.llm.storage import stored
 from lakeforge.sources.tables import table_path
 
 END_ID = 2
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 1_500_000
 
 # Bytes taken by each of the four numbers under a control byte.
 SIZES = np.array([[(c >> (2 * k) & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
