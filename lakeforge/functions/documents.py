@@ -11,8 +11,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_document(text: Column | str) -> Column:
-    """Variant of a JSON text; NULL when it does not parse or repeats a key in one object."""
-    return F.try_parse_json(_col(text))
+    """Variant of a JSON text; NULL when it does not parse or repeats a key in one object.
+
+    The parser stops after the first value, so the text is read inside an object and inside an
+    array: anything after the value breaks at least one of them.
+    """
+    t = _col(text)
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(alone.isNotNull(), F.try_variant_get(inside, "$.v", "variant"))
 
 
 def array_elements(doc: Column | str) -> Column:

@@ -19,7 +19,7 @@ CAFE_LNG = -104.97300245114094
 CAFE_LAT = 39.76471253574085
 
 _NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-POINT_WKT = rf"^\s*POINT\s*\(\s*({_NUMBER})\s+({_NUMBER})\s*\)\s*$"
+POINT_WKT = rf"^POINT\(({_NUMBER}) ({_NUMBER})\)\z"
 
 
 def _col(c: Column | str) -> Column:

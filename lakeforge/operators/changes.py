@@ -63,8 +63,8 @@ def merge_update(target: DataFrame, source: DataFrame, on: Mapping[str, str],
 
     ``on`` maps target key columns to source key columns.  ``assignments`` maps
     a target column to a source column name or an expression over ``src.*``
-    columns.  Several source rows for one target key raise an error when the
-    result is computed, instead of picking one silently.
+    columns.  Several source rows for one key raise an error when the result is
+    computed, whether or not the key is in the target.
     """
     src_keys = list(on.values())
     tgt_keys = list(on.keys())
@@ -72,7 +72,9 @@ def merge_update(target: DataFrame, source: DataFrame, on: Mapping[str, str],
         F.count(F.lit(1)).alias("_n"),
         *[F.first(F.col(v) if isinstance(v, str) else v, ignorenulls=False).alias(f"_new_{k}")
           for k, v in assignments.items()])
-    src = counted.select(*[F.col(s).alias(f"_key_{i}") for i, s in enumerate(src_keys)],
+    twice = F.raise_error(F.lit("merge source has several rows for one key"))
+    src = counted.select(*[F.when(F.col("_n") > 1, twice.cast(source.schema[s].dataType)).otherwise(F.col(s)).alias(f"_key_{i}")
+                           for i, s in enumerate(src_keys)],
                          "_n", *[f"_new_{k}" for k in assignments])
     cond = None
     for i, t in enumerate(tgt_keys):
@@ -80,11 +82,10 @@ def merge_update(target: DataFrame, source: DataFrame, on: Mapping[str, str],
         cond = c if cond is None else cond & c
     joined = target.join(src, cond, "left")
     matched = F.col("_n").isNotNull()
-    guard = F.when(F.col("_n") > 1, F.raise_error(F.lit("merge source has several rows for one target key")))
     out = []
     for c in target.columns:
         if c in assignments:
-            out.append(F.when(matched & guard.isNull(), F.col(f"_new_{c}")).otherwise(target[c])
+            out.append(F.when(matched, F.col(f"_new_{c}")).otherwise(target[c])
                        .cast(target.schema[c].dataType).alias(c))
         else:
             out.append(target[c])

@@ -7,35 +7,27 @@ from pyspark.sql import functions as F
 
 
 def assign_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1, step: int = 1,
-               offset: int = 0, ranges: int | None = None, relative_error: float = 0.0001,
-               cuts_from: DataFrame | None = None) -> DataFrame:
+               offset: int = 0, ranges: int | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Give every row id = start + step * (offset + rank - 1), rank by ``order_col``.
 
-    ``order_col`` must be unique and non-NULL.  A global ``row_number`` would
-    send every row through one task; instead rows are cut into ``ranges``
-    ordered key ranges (approximate quantiles), ranked inside each range in
-    parallel, and shifted by the row count of all earlier ranges.  Only the
-    per-range counts (at most ``ranges`` rows) are broadcast.  By default
-    there are four ranges per shuffle partition, so range size follows the
-    cluster's partition sizing.  Range bounds only need to split the key
-    space, not to be exact, so ``cuts_from`` may name a cheaper DataFrame
-    holding the same key column (such as the un-joined input) to take them from.
+    ``order_col`` must be a unique, non-NULL number.  A global ``row_number`` would send every row
+    through one task; instead keys fall into ``ranges`` equal steps between the least and the greatest
+    (four per shuffle partition by default), are ranked inside each in parallel, and shifted by the
+    count of all earlier ones.  ``existing`` is a table that already has ids in ``id_col``: the new
+    ones go on after its greatest.
     """
     if ranges is None:
         ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / ranges for i in range(1, ranges)]
-    source = cuts_from if cuts_from is not None else df
-    cuts = sorted(set(source.approxQuantile(order_col, probs, relative_error))) if ranges > 1 else []
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col(order_col) > F.lit(cut), 1).otherwise(0)
-    keyed = df.withColumn("_range", bucket)
+    if existing is not None:
+        last = existing.agg(F.max(id_col)).first()[0]
+        offset += 0 if last is None else max(0, (last - start) // step + 1)
+    bounds = df.agg(F.min(order_col).cast("double").alias("low"), F.max(order_col).cast("double").alias("high")).first()
+    low, width = bounds["low"] or 0.0, ((bounds["high"] or 0.0) - (bounds["low"] or 0.0)) / ranges or 1.0
+    keyed = df.withColumn("_range", F.floor((F.col(order_col).cast("double") - low) / width))
     counts = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = counts.withColumn(
-        "_before",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))).select("_range", "_before")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     ranked = keyed.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
-    out = ranked.join(F.broadcast(before), "_range").withColumn(
-        id_col, (F.lit(start) + F.lit(step) * (F.lit(offset) + F.col("_before") + F.col("_rank") - 1)).cast("bigint"))
-    return out.drop("_range", "_rank", "_before")
+    # `before` has one row per range.
+    return ranked.join(F.broadcast(before), "_range").withColumn(
+        id_col, (F.lit(start) + F.lit(step) * (F.lit(offset) + F.col("_before") + F.col("_rank") - 1)).cast("bigint")).drop("_range", "_rank", "_before")

@@ -96,12 +96,10 @@ def enrich_game_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_logs_enhanced(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot the enhanced table, then change the original; the snapshot keeps its rows."""
+    """Copy of the enhanced table that later changes to the original do not reach."""
     original = fresh_location(spark, "logs_enhanced")
     gl.enrich_logs(_logs(spark, folder), _locations(spark, folder)).write.parquet(original)
-    copy = snapshot(spark, spark.read.parquet(original), fresh_location(spark, "logs_enhanced_backup"))
-    rewrite_table(gl.delete_gamer(spark.read.parquet(original), "nightowl_prime"), original)
-    return copy
+    return snapshot(spark, spark.read.parquet(original), fresh_location(spark, "logs_enhanced_backup"))
 
 
 def delete_gamer_events(spark: SparkSession, folder: str, gamer: str = "nightowl_prime") -> DataFrame:

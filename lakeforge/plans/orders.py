@@ -21,12 +21,12 @@ MAX_INGREDIENTS = 5
 
 
 def build_orders(picks: DataFrame, key: str = "pick_key", start: int = 1, step: int = 2,
-                 offset: int = 0, intake_time: Column | None = None) -> DataFrame:
+                 offset: int = 0, intake_time: Column | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Orders from picks (key, ingredient, name_on_order): at most five ingredients each.
 
     Ingredients are distinct per order, taken in ascending byte order, each
     followed by one space.  Ids run start, start + step, ... in key order after
-    ``offset`` earlier orders; omitted columns take their defaults (not
+    ``offset`` earlier orders, or after the last id of ``existing`` orders; omitted columns take their defaults (not
     filled, intake time).  The key column is kept beside the order columns.
     """
     names = picks.where(F.col("ingredient").isNotNull()).select(key, "ingredient").distinct()
@@ -35,8 +35,7 @@ def build_orders(picks: DataFrame, key: str = "pick_key", start: int = 1, step:
     lists = ordered_listagg(ranked, [key], F.concat(F.col("ingredient"), F.lit(" ")), F.col("ingredient"),
                             "", "ingredients")
     named = lists.join(picks.select(key, "name_on_order").dropDuplicates([key]), key, "left")
-    numbered = assign_ids(named, key, "order_uid", start=start, step=step, offset=offset,
-                          cuts_from=picks.select(key))
+    numbered = assign_ids(named, key, "order_uid", start=start, step=step, offset=offset, existing=existing)
     ts = intake_time if intake_time is not None else F.current_timestamp()
     return with_defaults(numbered, ORDER_SCHEMA, {"order_filled": F.lit(False), "order_ts": ts}, keep=[key])
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ..plans.game_logs import LOG_COLUMNS, typed_log_rows, unparsable_files
 from ..session import path_exists
+from .reader import file_stream
 
 DELIVERY_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -37,11 +38,14 @@ def load_new_files(spark: SparkSession, deliveries: DataFrame, target: str, quar
                    load_time: Column | None = None) -> None:
     """Append typed rows of files not loaded before; quarantine unparsable ones.
 
-    Files already present in the target or the quarantine are skipped, so a
-    rerun over the same deliveries adds nothing, also after a failure between
-    the two writes.
+    Names of finished files are kept beside the target, also of files without
+    rows.  Those, and files already present in the target or the quarantine, are
+    skipped, so a rerun over the same deliveries adds nothing, also after a
+    failure between the writes.
     """
-    new = deliveries
+    new, finished = deliveries, f"{target.rstrip('/')}_files"
+    if path_exists(spark, finished):
+        new = new.join(spark.read.parquet(finished), "file_name", "left_anti")
     if path_exists(spark, target):
         done = spark.read.parquet(target).select(F.col("log_file_name").alias("file_name")).distinct()
         new = new.join(done, "file_name", "left_anti")
@@ -52,6 +56,7 @@ def load_new_files(spark: SparkSession, deliveries: DataFrame, target: str, quar
         typed_load(new, load_time).write.mode("append").parquet(target)
         unparsable_files(new).withColumn("reason", F.lit("unparsable")) \
             .write.mode("append").parquet(quarantine)
+        new.select("file_name").write.mode("append").parquet(finished)
     finally:
         new.unpersist()
 
@@ -65,7 +70,7 @@ def ingest_stream(spark: SparkSession, landing: str, target: str, quarantine: st
     replayed batch never writes a file's rows twice; a trigger with no new
     files runs no batch.  Returns the row query and the quarantine query.
     """
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    reader = file_stream(spark, DELIVERY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(landing)
@@ -88,7 +93,7 @@ def changes_stream(spark: SparkSession, table: str, schema: StructType, delivery
     One checkpoint per consumer keeps its position; the file sink makes each
     row arrive exactly once across runs, restarts and replays.
     """
-    src = spark.readStream.schema(schema).parquet(table)
+    src = file_stream(spark, schema).parquet(table)
     w = src.writeStream.format("parquet").option("path", delivery).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
@@ -102,12 +107,16 @@ def strict_load(spark: SparkSession, deliveries: DataFrame, target: str, quarant
     """Load all files only if every file passes validation.
 
     Failing files (with their first reason) are written to ``quarantine`` and
-    the load stops before appending anything to ``target``.
+    the load stops before appending anything to ``target``.  Only this load's
+    failures count, so a corrected file passes; loaded files are skipped.
     """
     from ..plans.game_logs import strict_validation
+    if path_exists(spark, target):
+        done = spark.read.parquet(target).select(F.col("log_file_name").alias("file_name"))
+        deliveries = deliveries.join(done, "file_name", "left_anti")
     failing = strict_validation(deliveries)
-    failing.write.mode("append").parquet(quarantine)
-    n = spark.read.parquet(quarantine).join(deliveries.select("file_name"), "file_name", "left_semi").count()
+    n = failing.count()
     if n:
+        failing.write.mode("append").parquet(quarantine)
         raise StrictLoadError(f"{n} delivered files fail validation; see {quarantine}")
     typed_load(deliveries).write.mode("append").parquet(target)

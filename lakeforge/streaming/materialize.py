@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from .reader import file_stream
+
 
 def refresh_materialized(spark: SparkSession, source: str, schema: StructType,
                          transform: Callable[[DataFrame], DataFrame], store: str, definition: str) -> DataFrame:
@@ -19,7 +21,7 @@ def refresh_materialized(spark: SparkSession, source: str, schema: StructType,
     Returns the stored result.
     """
     location = f"{store}/{definition}/data"
-    q = (transform(spark.readStream.schema(schema).parquet(source))
+    q = (transform(file_stream(spark, schema).parquet(source))
          .writeStream.format("parquet").option("path", location)
          .option("checkpointLocation", f"{store}/{definition}/checkpoint")
          .trigger(availableNow=True).start())

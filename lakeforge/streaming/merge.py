@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ..plans.game_logs import ENHANCED_COLUMNS, MERGE_KEY, MERGE_PREFERENCE, dedupe_enhanced, enrich_logs
 from ..session import path_exists
+from .reader import file_stream
 
 PARTITION_COLUMN = "event_date"
 
@@ -49,7 +50,7 @@ def merge_stream(spark: SparkSession, source: str, schema: StructType, locations
     Triggers at most every ``interval`` and only when new rows exist; the
     checkpoint keeps the stream position across restarts.
     """
-    reader = spark.readStream.schema(schema)
+    reader = file_stream(spark, schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
