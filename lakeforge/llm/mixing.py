@@ -94,7 +94,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the words that the mix takes of each, in training order."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     out = mix(docs).withColumnRenamed("_size", "size").drop("_part")
-    return out.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    return out.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
