@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.storage import stored
+from lakeforge.llm.storage import sent_if_few, stored
 from lakeforge.sources.tables import table_path
 
 DEPTH = 3
@@ -47,6 +47,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A leaf seen in one document only cannot recur; its lines go no further.
     leaves = line.select("_row", leaf.alias("_leaf")).groupBy("_leaf").agg(F.min("_row").alias("_a"), F.max("_row").alias("_b")) \
         .where("_a != _b").select("_leaf")
+    leaves = sent_if_few(stored(leaves, "template_leaves"))
     shared = stored(line.withColumn("_leaf", leaf).join(leaves, "_leaf", "left_semi")
                     .select("_leaf", "_row", "_place", F.transform(tokens_of(F.col("_line")), lambda w: F.xxhash64(masked(w))).alias("_words")), "template_lines")
     # Equal lines are counted once with their number, so a line copied everywhere is one row from here on.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import components, local_roots
-from lakeforge.llm.storage import stored
+from lakeforge.llm.storage import sent_if_few, stored
 from lakeforge.llm.words import shingle_set, word_hashes
 from lakeforge.sources.tables import table_path
 
@@ -28,7 +28,6 @@ COMMON = 5  # rare shingles that a set must share before it is looked at
 SKETCH_BITS = 18
 BLOCK = 256
 PROBES = 2048
-SENT_HASHES = 2_000_000  # text hashes sent to all tasks at most, 8 bytes each; more are joined by a shuffle
 
 
 def text_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -182,9 +181,7 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _needed_sets(hashed: DataFrame, rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """Whole shingle sets (``set_id``, ``shingles``) of the sets in ``members``, made again from their texts."""
     wanted = stored(rows.join(members, "set_id", "left_semi").select(F.col("text_hash").alias("wanted")).distinct(), "wanted_texts")
-    if wanted.count() <= SENT_HASHES:
-        wanted = F.broadcast(wanted)
-    texts = hashed.join(wanted, hashed["text_hash"] == wanted["wanted"], "left_semi").select("text")
+    texts = hashed.join(sent_if_few(wanted), hashed["text_hash"] == wanted["wanted"], "left_semi").select("text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeforge.session import fresh_location
 
@@ -17,3 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_location(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+MOST_SENT = 2_000_000
+
+
+def sent_if_few(hashes: DataFrame) -> DataFrame:
+    """Send a stored table of one 8-byte column to all tasks if it has ``MOST_SENT`` rows at most (16 MB).
+
+    A larger one is left to a shuffled join, with the same result.
+    """
+    return F.broadcast(hashes) if hashes.count() <= MOST_SENT else hashes
