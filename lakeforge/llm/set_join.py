@@ -67,18 +67,21 @@ def compare(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int
     several tasks.  Each task returns one link per set at most, to the smallest it reaches there.
     """
     shares = stored(probes.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PROBES).cast("int").alias("shares")), "probe_shares")
-    asked = probes.join(shares, "block").select("set_id", "block", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int").alias("share"), F.lit(True).alias("probe"))
-    held = members.join(shares, "block").select("set_id", "block", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(False).alias("probe"))
-    cells = stored(asked.unionAll(held), "cells").join(sets, "set_id")
+    asked = probes.join(shares, "block").select("set_id", "block", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int").alias("share"), F.lit(True).alias("probe"), F.lit(False).alias("member"))
+    held = members.join(shares, "block").select("set_id", "block", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(False).alias("probe"), F.lit(True).alias("member"))
+    # A set that asks its own block is sent once, and a cell of one set has nothing to compare.
+    cells = stored(asked.unionAll(held).groupBy("set_id", "block", "share").agg(F.max("probe").alias("probe"), F.max("member").alias("member")), "cells")
+    several = stored(cells.groupBy("block", "share").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("block", "share"), "cells_to_compare")
+    cells = stored(cells.join(several, ["block", "share"], "left_semi"), "compared_sets").join(sets, "set_id")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, probe = table["set_id"].to_numpy(), table["probe"].to_numpy()
+        ids, probe, member = (table[c].to_numpy() for c in ("set_id", "probe", "member"))
         flat = table["shingles"].chunk(0) if table["shingles"].num_chunks else pa.array([], pa.list_(pa.int64()))
         ends = flat.offsets.to_numpy()
         values = flat.values.to_numpy()
         sizes = np.diff(ends)
-        inside = np.flatnonzero(~probe)
+        inside = np.flatnonzero(member)
         owner = np.repeat(np.arange(len(inside)), sizes[inside])
         tokens = np.concatenate([*[values[ends[i]: ends[i + 1]] for i in inside], np.empty(0, np.int64)])
         order = np.argsort(tokens, kind="stable")
