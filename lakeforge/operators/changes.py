@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import cut_lineage
+from ..session import fresh_location
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -131,17 +131,15 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df``, even when ``df`` reads that table.
+def rewrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table's next contents to a new location and return them as read from there.
 
-    The new contents are first materialised in the checkpoint folder, which
-    cuts the plan's dependence on the files being replaced.
+    ``df`` may read the old table.  Its files stay as they are, so a write that
+    fails half-way leaves it whole; callers go over to the new table once this returns.
     """
-    stable = cut_lineage(df)
-    writer = stable.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    location = fresh_location(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(location)
+    return df.sparkSession.read.parquet(location)
 
 
 def snapshot(spark: SparkSession, source: DataFrame, location: str) -> DataFrame:

@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is left to a
-    shuffled join, so a lookup that grows with the data never lands in memory
-    on every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bucket_ranges(ranges: DataFrame, lo: str, hi: str, width: int,
                   bucket_col: str = "_bucket") -> DataFrame:
@@ -30,29 +16,21 @@ def bucket_ranges(ranges: DataFrame, lo: str, hi: str, width: int,
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
-               width: int = 65536, how: str = "inner",
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               width: int = 65536, how: str = "inner") -> DataFrame:
     """Join each point to every range with lo <= point <= hi.
 
     Both sides get a coarse bucket key, so the plan is an equi-join (hash join)
     followed by a range filter instead of a nested loop.  A range spanning
     several buckets is copied to each, so no match is lost; overlapping ranges
-    give one row each.  The bucketed range side is broadcast when its row count
-    is within bound; otherwise both sides shuffle on the bucket.
+    give one row each.  Spark sends the ranges to all tasks or shuffles both sides on the
+    bucket, by their size in bytes.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     b = "_bucket"
-    bucketed = broadcast_if_small(bucket_ranges(ranges, lo, hi, width, b), max_broadcast_rows)
+    bucketed = bucket_ranges(ranges, lo, hi, width, b)
     keyed = points.withColumn(b, F.floor(F.col(point) / width).cast("bigint"))
     cond: Column = (keyed[b] == bucketed[b]) & (keyed[point] >= bucketed[lo]) & (keyed[point] <= bucketed[hi])
     joined = keyed.join(bucketed, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined.drop(b)
     return joined.drop(keyed[b]).drop(bucketed[b])
-
-
-def range_join_nested(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
-                      how: str = "inner") -> DataFrame:
-    """The plain theta join, planned as a nested loop; kept as the baseline plan for comparisons."""
-    cond = (points[point] >= ranges[lo]) & (points[point] <= ranges[hi])
-    return points.join(ranges, cond, how)

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import ordered_listagg
-from ..operators.joins import broadcast_if_small
 from ..sources.files import read_delimited
 
-UPSELL_FALLBACK = "Consider: White, Black or Grey Sweat Accessories"
-SIZE_LIST_MAX_ROWS = 10_000
+UPSELL_FALLBACK = "Goes with every plain headband and wristband"
 
 
 def _clean(col: str):
@@ -42,12 +40,12 @@ def product_list(files: DataFrame, products: DataFrame) -> DataFrame:
 
 def sizes_cross(products: DataFrame, sizes: DataFrame) -> DataFrame:
     """Every product paired with every size; the size list is a bounded lookup."""
-    return products.crossJoin(broadcast_if_small(sizes.distinct(), SIZE_LIST_MAX_ROWS))
+    return products.crossJoin(sizes.distinct())
 
 
 def web_catalog(products: DataFrame, sizes: DataFrame, upsell: DataFrame, coordination: DataFrame,
-                lines: DataFrame) -> DataFrame:
-    """One row per product: price, image, sorted size list and upsell text or its fallback.
+                lines: DataFrame, fallback: str = UPSELL_FALLBACK) -> DataFrame:
+    """One row per product: price, image, sorted size list and upsell text or ``fallback``.
 
     The size list is built once from the (bounded) size table and attached to
     every product, instead of grouping the product-by-size cross product.
@@ -62,7 +60,7 @@ def web_catalog(products: DataFrame, sizes: DataFrame, upsell: DataFrame, coordi
               F.col("upsell_product_code") == F.col("_sc_code"), "left") \
         .join(lines, F.col("_sc_code") == lines["product_code"], "left")
     text = F.coalesce(F.concat(F.lit("Consider: "), F.col("headband_description"), F.lit(" & "),
-                               F.col("wristband_description")), F.lit(UPSELL_FALLBACK))
+                               F.col("wristband_description")), F.lit(fallback))
     return j.select("color_or_style", "price", "file_name", "file_url", "size_list",
                     text.alias("upsell_product_desc"))
 

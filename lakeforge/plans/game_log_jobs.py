@@ -8,6 +8,8 @@ session's checkpoint root and return the table as read back.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.changes import rewrite_table, snapshot
@@ -17,11 +19,11 @@ from . import game_logs as gl
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "loaded_logs", fact=True)
+    return read_table(spark, folder, "loaded_logs")
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_deliveries", fact=True)
+    return read_table(spark, folder, "log_deliveries")
 
 
 def _locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +43,12 @@ def feed_version_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_log_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the quarantine table of failing files and return it."""
-    location = fresh_location(spark, "log_quarantine")
-    gl.strict_validation(_deliveries(spark, folder)).write.parquet(location)
-    return spark.read.parquet(location)
+    """Load all files or, when some fail, none; return the quarantine table of failing files."""
+    from ..streaming.ingest import StrictLoadError, strict_load
+    quarantine = fresh_location(spark, "log_quarantine")
+    with suppress(StrictLoadError):
+        strict_load(spark, _deliveries(spark, folder), fresh_location(spark, "loaded_logs"), quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def raw_log_search(spark: SparkSession, folder: str, text: str = "User_Login") -> DataFrame:
@@ -106,8 +110,7 @@ def delete_gamer_events(spark: SparkSession, folder: str, gamer: str = "nightowl
     """Rewrite the enhanced table without one gamer's rows and return it."""
     location = fresh_location(spark, "logs_enhanced")
     _enhanced(spark, folder).write.parquet(location)
-    rewrite_table(gl.delete_gamer(spark.read.parquet(location), gamer), location)
-    return spark.read.parquet(location)
+    return rewrite_table(gl.delete_gamer(spark.read.parquet(location), gamer), "logs_enhanced")
 
 
 def session_lengths(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 def countries_with_region(countries: DataFrame, nation: DataFrame, region: DataFrame,
                           name_col: str = "iso_country_name") -> DataFrame:
     """Each country with the nation key and region name matched by upper-cased name; misses stay NULL."""
-    n = F.broadcast(nation.select("n_nationkey", "n_name", "n_regionkey"))
-    r = F.broadcast(region.select("r_regionkey", "r_name"))
+    n = nation.select("n_nationkey", "n_name", "n_regionkey")
+    r = region.select("r_regionkey", "r_name")
     j = countries.join(n, F.upper(countries[name_col]) == n["n_name"], "left") \
         .join(r, F.col("n_regionkey") == r["r_regionkey"], "left")
     return j.select(countries[name_col], "n_nationkey", "r_name")

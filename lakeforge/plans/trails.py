@@ -221,7 +221,7 @@ def rename_publisher(published: DataFrame, point_id: int = 1, user: str = "I am
 # ------------------------------------------------------------------ jobs over a table folder
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_points(read_table(spark, folder, "trail_points", fact=True))
+    return typed_points(read_table(spark, folder, "trail_points"))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,5 +282,4 @@ def update_published_points(spark: SparkSession, folder: str) -> DataFrame:
     location = fresh_location(spark, "published_trail_points")
     publish(published_rows(points_with_distance(_typed(spark, folder)), "trail_publisher"),
             PUBLISHED_SCHEMA, location)
-    rewrite_table(rename_publisher(spark.read.parquet(location)), location)
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(location)
+    return rewrite_table(rename_publisher(spark.read.parquet(location)), "published_trail_points")

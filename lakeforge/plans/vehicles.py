@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.changes import rewrite_table
-from ..operators.joins import broadcast_if_small
 from ..session import fresh_location
 from ..sources.tables import read_table
 
@@ -21,7 +20,6 @@ STOCK_COLUMNS = ["vin", "exterior", "interior"] + DECODED_COLUMNS
 STOCK_SCHEMA = StructType([StructField(c, StringType()) for c in STOCK_COLUMNS])
 # Columns the backfill sets; the model name is left as it is.
 BACKFILL_COLUMNS = [c for c in DECODED_COLUMNS if c != "model_name"]
-LOOKUP_MAX_ROWS = 1_000_000
 
 
 def model_year(code: Column) -> Column:
@@ -41,15 +39,15 @@ def vin_codes(vins: DataFrame) -> DataFrame:
 def decode(stock: DataFrame, wmi: DataFrame, makes: DataFrame, plants: DataFrame, models: DataFrame) -> DataFrame:
     """Every decoding of every distinct VIN; a VIN missing any lookup gives no row.
 
-    The four lookups are fixed-size lookup tables, broadcast after a row
-    check, so the VIN side is never shuffled for the joins.
+    The four lookups do not grow with the stock; as long as they are small, Spark
+    sends them to all tasks and does not shuffle the VINs for the joins.
     """
     codes = vin_codes(stock.select("vin").distinct()).where(F.col("model_year").isNotNull())
-    w = broadcast_if_small(wmi.select("wmi", "manuf_id", "manuf_name", "vehicle_type"), LOOKUP_MAX_ROWS)
-    m = broadcast_if_small(makes.select("manuf_id", "make_id", "make_name"), LOOKUP_MAX_ROWS)
-    p = broadcast_if_small(plants.select("make_id", "plant_code", "plant_name"), LOOKUP_MAX_ROWS)
-    d = broadcast_if_small(models.select("make_id", "vds", "model_name", "desc1", "desc2", "desc3", "desc4",
-                                         "desc5", "engine", "drive_type", "transmission", "mpg"), LOOKUP_MAX_ROWS)
+    w = wmi.select("wmi", "manuf_id", "manuf_name", "vehicle_type")
+    m = makes.select("manuf_id", "make_id", "make_name")
+    p = plants.select("make_id", "plant_code", "plant_name")
+    d = models.select("make_id", "vds", "model_name", "desc1", "desc2", "desc3", "desc4",
+                      "desc5", "engine", "drive_type", "transmission", "mpg")
     j = codes.join(w, "wmi").join(m, "manuf_id").join(p, ["make_id", "plant_code"]).join(d, ["make_id", "vds"])
     return j.select("vin", *DECODED_COLUMNS)
 
@@ -92,7 +90,7 @@ def _decoded(spark: SparkSession, folder: str, stock: DataFrame | None = None) -
     def t(name: str) -> DataFrame:
         return read_table(spark, folder, name)
 
-    return decode(stock if stock is not None else read_table(spark, folder, "lot_stock", fact=True), t("wmi_to_manuf"), t("manuf_to_make"),
+    return decode(stock if stock is not None else read_table(spark, folder, "lot_stock"), t("wmi_to_manuf"), t("manuf_to_make"),
                   t("manuf_plants"), t("make_model_vds"))
 
 
@@ -107,15 +105,14 @@ def ambiguous_vins(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Store the stock table, report ambiguous VINs, and rewrite the stock table filled."""
     location = fresh_location(spark, "lot_stock")
-    stock_table(read_table(spark, folder, "lot_stock", fact=True)).write.parquet(location)
+    stock_table(read_table(spark, folder, "lot_stock")).write.parquet(location)
     stock = spark.read.parquet(location)
     undecoded = stock.where(F.col("manuf_name").isNull())
     decoded = _decoded(spark, folder, undecoded)
     ambiguous(decoded).write.parquet(fresh_location(spark, "ambiguous_vins"))
-    rewrite_table(backfill(stock, decoded), location)
-    return spark.read.parquet(location)
+    return rewrite_table(backfill(stock, decoded), "lot_stock")
 
 
 def undecoded_vins(spark: SparkSession, folder: str) -> DataFrame:
-    stock = stock_table(read_table(spark, folder, "lot_stock", fact=True))
+    stock = stock_table(read_table(spark, folder, "lot_stock"))
     return remaining(backfill(stock, _decoded(spark, folder)))

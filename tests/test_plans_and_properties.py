@@ -5,7 +5,7 @@ from datetime import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeforge.operators.joins import range_join, range_join_nested
+from lakeforge.operators.joins import range_join
 from lakeforge.plans import game_log_jobs, places, trails, tweets
 from lakeforge.streaming.merge import merge_batch
 
@@ -48,7 +48,7 @@ def test_bucketed_range_join_equals_theta_join(spark, ranges, points, width):
     r = spark.createDataFrame([(i, lo, lo + span) for i, (lo, span) in enumerate(ranges)], "rid int, lo long, hi long")
     p = spark.createDataFrame([(i, x) for i, x in enumerate(points)], "pid int, x long")
     fast = sorted(tuple(row) for row in range_join(p, r, "x", "lo", "hi", width).select("pid", "rid").collect())
-    slow = sorted(tuple(row) for row in range_join_nested(p, r, "x", "lo", "hi").select("pid", "rid").collect())
+    slow = sorted((i, j) for i, x in enumerate(points) for j, (lo, span) in enumerate(ranges) if lo <= x <= lo + span)
     assert fast == slow
 
 

@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeforge.functions import sql_functions
+from lakeforge.operators.changes import rewrite_table
 from lakeforge.plans import game_logs as gl
 from lakeforge.sources.files import (external_table, list_files, read_by_header, read_delimited,
                                      read_json_array_files, read_json_documents)
@@ -74,3 +76,24 @@ def test_strict_load_aborts_without_writing(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(quarantine).collect()] == [("bad.json", "bad_time")]
     strict_load(spark, df.where("file_name = 'ok.json'"), target, str(tmp_path / "q2"))
     assert spark.read.parquet(target).count() == 1
+
+
+def test_header_records_are_skipped_once_in_a_file_of_many_splits(spark, tmp_path):
+    (tmp_path / "long.txt").write_text("H1%x\nH2%y\n" + "".join(f"name{i}%{i}\n" for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        df = read_delimited(spark, str(tmp_path), ["name", "id"], sep="%", skip_records=2)
+        assert sorted(int(r.id) for r in df.collect()) == list(range(5000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_failed_rewrite_leaves_the_old_table(spark, tmp_path):
+    old = str(tmp_path / "old")
+    spark.range(100).write.parquet(old)
+    table = spark.read.parquet(old)
+    with pytest.raises(Exception, match="stopped half-way"):
+        rewrite_table(table.withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("stopped half-way")).cast("long")).otherwise(F.col("id"))), "t")
+    assert spark.read.parquet(old).count() == 100
+    assert rewrite_table(table.where("id < 10"), "t").count() == 10
+    assert spark.read.parquet(old).count() == 100
