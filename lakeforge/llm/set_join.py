@@ -128,11 +128,11 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 few = len(s) - least + min(COMMON, least)
                 rare = np.argsort(order.value[s >> np.uint64(64 - SKETCH_BITS)], kind="stable")[:few]
                 firsts.append(s[rare].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                                              pa.array(firsts, pa.list_(pa.int64()))], names=["id", "text_hash", "n_shingles", "set_id", "rare"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                                              pa.array(firsts, pa.list_(pa.int64()))], names=["id", "row_hash", "n_shingles", "set_id", "rare"])
 
-    hashed = given.withColumn("text_hash", F.xxhash64("text"))
-    rows = stored(hashed.mapInArrow(index, f"id {kind}, text_hash long, n_shingles long, set_id long, rare array<long>"), "shingled")
+    hashed = given.withColumn("row_hash", F.xxhash64("id", "text"))
+    rows = stored(hashed.mapInArrow(index, f"id {kind}, row_hash long, n_shingles long, set_id long, rare array<long>"), "shingled")
 
     # Lists of the sets that have a rare shingle in common; most shingles stand in one text and end here.
     entries = rows.where("n_shingles > 0").select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("rare").alias("at", "shingle"))
@@ -140,36 +140,36 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lists = stored(entries.join(repeated, "shingle").distinct(), "listed_texts")
     shared = stored(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared_shingles")
     # Its smallest partner, too, must be able to have that many in common with it.
-    needed = F.least(F.lit(COMMON), F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100))
+    needed = F.greatest(F.least(F.lit(COMMON), F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100)), F.lit(1))
     lists = stored(lists.join(shared, "shingle"), "lists")
     enough = stored(lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("n")).where(F.col("found") >= needed).select("set_id"), "candidate_sets")
     lists = lists.join(enough, "set_id", "left_semi")
 
     # A set's home is its most shared rare shingle, so like sets share homes; a long list is several blocks.
     home = lists.groupBy("set_id").agg(F.max(F.struct("sets", "shingle")).alias("home"))
-    members = stored(home.select("set_id", F.struct("home.sets", F.xxhash64(
-        "home.shingle", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.sets") / BLOCK))).alias("name")).alias("place")), "blocks")
-    lists = stored(lists.join(members, "set_id"), "placed_lists")
-    members = members.select("set_id", F.col("place.name").alias("block"))
+    members = stored(home.select("set_id", F.col("home.shingle").alias("home"), F.xxhash64(
+        "home.shingle", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.sets") / BLOCK))).alias("block")), "blocks")
     sets = _needed_sets(hashed, rows, members, width)
 
-    # First every set is compared with one block of its lists, which ties large groups together.
-    leading = stored(lists.groupBy("shingle").agg(F.max("place").alias("lead")), "leading_blocks")
-    probes = stored(lists.join(leading, "shingle").select("set_id", F.col("lead.name").alias("block")).distinct(), "first_probes")
+    # First every set is compared with its own block and one that all sets of its home share, which ties large groups together.
+    leading = members.groupBy("home").agg(F.min("block").alias("lead"))
+    probes = stored(members.join(leading, "home").select("set_id", F.explode(F.array_distinct(F.array("block", "lead"))).alias("block")), "first_probes")
     links = stored(compare(probes, members, sets, percent), "first_links")
     groups = components(links)
 
     # Then only sets of different groups are compared, the one of the smaller group with the other's block.
-    named = stored(members.join(groups, members["set_id"] == groups["node"], "left").select("set_id", F.coalesce("root", "set_id").alias("root")), "first_groups")
+    named = stored(members.join(groups, members["set_id"] == groups["node"], "left").select("set_id", "block", F.coalesce("root", "set_id").alias("root")), "first_groups")
     sizes = stored(named.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "group_sizes")
-    ranked = stored(named.join(sizes, "root").select("set_id", F.struct("size", "root").alias("rank")), "ranks")
-    lists = stored(lists.join(ranked, "set_id").select("shingle", "set_id", "n", "at", "rank", F.col("place.name").alias("block")), "ranked_lists")
+    ranked = stored(named.join(sizes, "root").select("set_id", "block", F.struct("size", "root").alias("rank")), "ranks")
+    lists = stored(lists.join(ranked, "set_id").select("shingle", "set_id", "n", "at", "rank", "block"), "ranked_lists")
     blocks = stored(lists.groupBy("shingle", "block").agg(F.max("rank").alias("top"), F.min("n").alias("least"), F.max("n").alias("most"),
                                                           F.max(F.col("n") - F.col("at")).alias("left")), "block_bounds")
     partner = F.greatest(F.col("least") * 100, F.col("n") * percent)  # least size of a partner, times 100
     may_hold = (F.col("rank") < F.col("top")) & (F.col("most") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("least") * percent) \
-        & (F.least(F.col("n") - F.col("at"), F.col("left")) * (100 + percent) * 100 >= percent * (F.col("n") * 100 + partner))
-    probes = stored(lists.select("shingle", "set_id", "n", "at", "rank").join(blocks, "shingle").where(may_hold).select("set_id", "block").distinct(), "second_probes")
+        & ((F.least(F.col("n") - F.col("at"), F.col("left")) + COMMON - 1) * (100 + percent) * 100 >= percent * (F.col("n") * 100 + partner))
+    # A partner has all shingles in its block that it must share, so a block with fewer of them holds none.
+    met = lists.select("shingle", "set_id", "n", "at", "rank").join(blocks, "shingle").where(may_hold).groupBy("set_id", "n", "block").agg(F.count(F.lit(1)).alias("found"))
+    probes = stored(met.where(F.col("found") >= needed).select("set_id", "block"), "second_probes")
     links = links.unionAll(compare(probes, members, sets, percent))
     groups = components(links)
 
@@ -182,18 +182,22 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _needed_sets(hashed: DataFrame, rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Whole shingle sets (``set_id``, ``shingles``) of the sets in ``members``, made again from their texts."""
-    wanted = stored(rows.join(members, "set_id", "left_semi").select(F.col("text_hash").alias("wanted")).distinct(), "wanted_texts")
-    texts = hashed.join(sent_if_few(wanted), hashed["text_hash"] == wanted["wanted"], "left_semi").select("text")
+    """Whole shingle sets (``set_id``, ``shingles``) of the sets in ``members``, made again from one row of each.
+
+    Where that very row is repeated, each task gives its set once; that adds no link.
+    """
+    wanted = stored(rows.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_hash").alias("wanted")).select("wanted"), "wanted_texts")
+    texts = hashed.join(sent_if_few(wanted), hashed["row_hash"] == wanted["wanted"], "left_semi").select("text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = set()
         for batch in batches:
-            sets = text_sets(batch["text"], width)
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([np.sort(s.view(np.int64)) for s in sets], pa.list_(pa.int64()))],
-                                             names=["set_id", "shingles"])
+            sets = {set_id(s): np.sort(s.view(np.int64)) for s in text_sets(batch["text"], width)}
+            new = [name for name in sets if name not in given]
+            given.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([sets[name] for name in new], pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
-    built = texts.mapInArrow(build, "set_id long, shingles array<long>")
-    return stored(built.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "whole_sets")
+    return stored(texts.mapInArrow(build, "set_id long, shingles array<long>"), "whole_sets")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
