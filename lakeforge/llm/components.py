@@ -38,8 +38,8 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         mark = state
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "least_neighbours")
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = stored(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large_star")
-        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least_neighbours")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(small.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "small_star")

@@ -71,7 +71,7 @@ def compare(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int
     held = members.join(shares, "block").select("set_id", "block", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(False).alias("probe"), F.lit(True).alias("member"))
     # A set that asks its own block is sent once, and a cell of one set has nothing to compare.
     cells = stored(asked.unionAll(held).groupBy("set_id", "block", "share").agg(F.max("probe").alias("probe"), F.max("member").alias("member")), "cells")
-    several = stored(cells.groupBy("block", "share").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("block", "share"), "cells_to_compare")
+    several = cells.groupBy("block", "share").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("block", "share")
     cells = stored(cells.join(several, ["block", "share"], "left_semi"), "compared_sets").join(sets, "set_id")
 
     def link(table: pa.Table) -> pa.Table:
@@ -159,7 +159,7 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # Then only sets of different groups are compared, the one of the smaller group with the other's block.
     named = stored(members.join(groups, members["set_id"] == groups["node"], "left").select("set_id", "block", F.coalesce("root", "set_id").alias("root")), "first_groups")
-    sizes = stored(named.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "group_sizes")
+    sizes = named.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     ranked = stored(named.join(sizes, "root").select("set_id", "block", F.struct("size", "root").alias("rank")), "ranks")
     lists = stored(lists.join(ranked, "set_id").select("shingle", "set_id", "n", "at", "rank", "block"), "ranked_lists")
     blocks = stored(lists.groupBy("shingle", "block").agg(F.max("rank").alias("top"), F.min("n").alias("least"), F.max("n").alias("most"),
@@ -173,9 +173,9 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = links.unionAll(compare(probes, members, sets, percent))
     groups = components(links)
 
-    smallest = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("least_id")), "least_ids")
+    smallest = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("least_id"))
     grouped = stored(smallest.join(groups, smallest["set_id"] == groups["node"], "left").select("set_id", "least_id", F.coalesce("root", "set_id").alias("root")), "groups")
-    first = stored(grouped.groupBy("root").agg(F.min("least_id").alias("component_id")), "group_ids")
+    first = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = stored(grouped.join(first, "root").select("set_id", "component_id"), "named_sets")
     return rows.select("id", "n_shingles", "set_id").join(named, "set_id", "left") \
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "set_id")
