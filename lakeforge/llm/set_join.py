@@ -135,7 +135,7 @@ def join_similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = stored(hashed.mapInArrow(index, f"id {kind}, row_hash long, n_shingles long, set_id long, rare array<long>"), "shingled")
 
     # Lists of the sets that have a rare shingle in common; most shingles stand in one text and end here.
-    entries = rows.where("n_shingles > 0").select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("rare").alias("at", "shingle"))
+    entries = rows.where("n_shingles > 0").select("set_id", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "shingle"))
     repeated = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("shingle"), "repeated_shingles")
     lists = stored(entries.join(repeated, "shingle").distinct(), "listed_texts")
     shared = stored(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared_shingles")

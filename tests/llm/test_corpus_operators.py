@@ -57,6 +57,13 @@ def test_similar_sets_match_all_pairs(docs):
     assert set_join.join_similar_sets(docs.limit(0)).count() == 0
 
 
+def test_long_texts_are_compared(spark):
+    words = [f"w{i}" for i in range(240_000)]
+    rows = [(1, " ".join(words[:160_000])), (2, " ".join(words[:159_000])), (3, " ".join(words[80_000:]))]
+    got = set_join.join_similar_sets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 159_996, 1), (2, 158_996, 1), (3, 159_996, 3)]
+
+
 def test_vectors_link_like_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((6, 16))
