@@ -97,6 +97,17 @@ def test_recurring_templates_are_dropped(spark):
     assert got[2].text == f"{sentence(2, 12)}\n\n{sentence(52, 9)}" and got[7].text is None
 
 
+def test_templates_with_equal_leading_words_are_told_apart(spark):
+    names = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
+    lines = [f"click here to read more about {n} today" for n in names] + [f"click here to share this page with {n}" for n in names] \
+        + ["click here to read more about page today"]
+    plain = ["click here to win seven old brown boots", "click here to hear what my uncle said"]
+    copied = [(100 + i, "click here to open the shop door now") for i in range(40)]
+    rows = [*enumerate(lines + plain), *copied]
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: int(text not in plain) for i, text in rows}
+
+
 def test_reordered_passages_leak(spark):
     item = sentence(7, 60).split()
     rows = [(1, sentence(8, 300) + " " + " ".join(item[30:] + item[:30]) + " end"), (2, sentence(9, 300)), (3, " ".join(item[:20])), (4, None), (None, " ".join(item))]
