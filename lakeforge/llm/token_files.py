@@ -52,7 +52,8 @@ class PieceEncoder:
 
     A byte-level tokenizer first cuts a text into words, numbers, punctuation and white space, each
     with the blank before it, and never joins across the cuts.  Pieces follow the same cuts, or
-    coarser ones in texts with apostrophes or underscores.  Texts with white space in a row are encoded whole.
+    coarser ones in texts with apostrophes or underscores.  Texts with white space in a row, or with one of
+    the tokenizer's added tokens (such as an end-of-text mark), are encoded whole.
     """
 
     WHOLE = re.compile(r"\s\s|[\x1c-\x1f]")
@@ -62,14 +63,18 @@ class PieceEncoder:
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.encode = Tokenizer.from_str(tokenizer)
-        self.encode.encode_special_tokens = True
+        self.whole, self.plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        # Texts without added tokens get the same ids, sooner, from a tokenizer that does not look for them.
+        self.plain.encode_special_tokens = True
+        self.added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.encode.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.plain.encode_batch(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> np.ndarray:
+        if any(token in text for token in self.added):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
         if self.WHOLE.search(text):
             return np.frombuffer(self._ids([text])[0], "<u4")
         pieces = (self.COARSE if "'" in text or "_" in text else self.FINE).findall(text)

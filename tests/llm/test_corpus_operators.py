@@ -151,7 +151,8 @@ def test_token_files_give_back_the_tokenizer_ids(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = docs.select("doc_id", "text").unionAll(docs.sparkSession.createDataFrame(
-        [(50, "it's a_b  two\n\n three \n x!?é 12-3 "), (51, " lead\ttab\nnew"), (52, "a b 你好, wörld_'s")], "doc_id long, text string"))
+        [(50, "it's a_b  two\n\n three \n x!?é 12-3 "), (51, " lead\ttab\nnew"), (52, "a b 你好, wörld_'s"),
+         (53, "one<|endoftext|>two <|endoftext|> three")], "doc_id long, text string"))
     plain = Tokenizer.from_file(path)
     want = Counter()
     for r in odd.collect():
