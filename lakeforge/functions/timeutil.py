@@ -57,6 +57,21 @@ def local_time(utc_wall: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), _col(zone), _col(utc_wall))
 
 
+def wall_time(instant: Column | str, zone: str) -> Column:
+    """An instant as the wall clock of ``zone`` shows it, with that zone's daylight saving."""
+    return F.from_utc_timestamp(_col(instant), zone).cast("timestamp_ntz")
+
+
+def epoch_hour(ts: Column | str) -> Column:
+    """Number of the UTC hour that holds a zone-less time, counted from 1970."""
+    return F.timestamp_diff("HOUR", F.expr(EPOCH_NTZ), F.date_trunc("hour", _col(ts)).cast("timestamp_ntz"))
+
+
+def hour_start(number: Column | str) -> Column:
+    """Zone-less time at which an hour counted from 1970 begins."""
+    return F.timestamp_add("HOUR", _col(number), F.expr(EPOCH_NTZ))
+
+
 def epoch_minutes(ts: Column | str) -> Column:
     """Whole minutes since 1970-01-01 00:00 of a zone-less time."""
     return F.timestamp_diff("MINUTE", F.expr(EPOCH_NTZ), _col(ts))

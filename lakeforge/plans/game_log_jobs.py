@@ -167,3 +167,23 @@ def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def gamer_roaming(spark: SparkSession, folder: str) -> DataFrame:
     return gl.gamer_roaming(_enhanced(spark, folder))
+
+
+def players_online_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return gl.players_by_hour(_logs(spark, folder))
+
+
+def log_delivery_gaps(spark: SparkSession, folder: str, minutes: float = 10, zone: str = "America/Denver") -> DataFrame:
+    return gl.delivery_gaps(_deliveries(spark, folder), minutes, zone)
+
+
+def resent_rows_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    return gl.resent_rows(_logs(spark, folder))
+
+
+def refresh_audience_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a new dashboard up to all delivered files and return it."""
+    from ..streaming.dashboard import dashboard, refresh_dashboard
+    home = fresh_location(spark, "audience")
+    refresh_dashboard(spark, _deliveries(spark, folder), _locations(spark, folder), home)
+    return dashboard(spark, home)

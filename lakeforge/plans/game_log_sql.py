@@ -154,3 +154,29 @@ SELECT gamer_name, count(*) AS countries, string_agg(country, ', ' ORDER BY coun
        CAST(sum(n) AS BIGINT) AS events
 FROM (SELECT gamer_name, country, count(*) AS n FROM enhanced WHERE country IS NOT NULL GROUP BY ALL)
 GROUP BY gamer_name HAVING count(*) > 1"""
+
+PLAYERS_ONLINE_BY_HOUR = """
+WITH e AS (SELECT DISTINCT user_login, datetime_iso8601 AS t, user_event AS event FROM loaded_logs
+  WHERE user_login IS NOT NULL AND datetime_iso8601 IS NOT NULL AND user_event IS NOT NULL),
+n AS (SELECT *, lead(t) OVER w AS next_t, lead(event) OVER w AS next_event FROM e WINDOW w AS (PARTITION BY user_login ORDER BY t, event)),
+stays AS (SELECT user_login, date_trunc('hour', t) AS first, date_trunc('hour', next_t) AS last FROM n
+  WHERE event = 'login' AND next_event = 'logoff'),
+hours AS (SELECT *, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS hour_start FROM stays)
+SELECT hour_start, count(DISTINCT user_login) AS players, count(*) FILTER (WHERE hour_start = first) AS arrivals
+FROM hours GROUP BY hour_start"""
+
+LOG_DELIVERY_GAPS = """
+WITH d AS (SELECT DISTINCT delivered_at AS gap_start FROM log_deliveries),
+n AS (SELECT gap_start, lead(gap_start) OVER (ORDER BY gap_start) AS gap_end FROM d)
+SELECT gap_start, gap_end, timezone('America/Denver', gap_start::TIMESTAMPTZ) AS gap_start_local,
+  timezone('America/Denver', gap_end::TIMESTAMPTZ) AS gap_end_local, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
+FROM n WHERE epoch_us(gap_end) - epoch_us(gap_start) > 600000000"""
+
+RESENT_ROWS_LOADED = """
+WITH r AS (SELECT DISTINCT log_file_name, concat_ws('|', log_file_row_id, coalesce('t' || datetime_iso8601, '-'), coalesce('e' || user_event, '-'),
+    coalesce('u' || user_login, '-'), coalesce('i' || ip_address, '-')) AS line FROM loaded_logs),
+f AS (SELECT log_file_name, string_agg(line, chr(10) ORDER BY line) AS content FROM r GROUP BY log_file_name),
+o AS (SELECT log_file_name, first_value(log_file_name) OVER (PARTITION BY content ORDER BY loaded, log_file_name) AS original_file_name
+  FROM f JOIN (SELECT log_file_name, min(load_ltz) AS loaded FROM loaded_logs GROUP BY log_file_name) USING (log_file_name))
+SELECT log_file_name, log_file_row_id, load_ltz, datetime_iso8601, user_event, user_login, ip_address, original_file_name
+FROM loaded_logs JOIN o USING (log_file_name) WHERE log_file_name <> original_file_name"""

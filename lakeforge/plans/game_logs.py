@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions import documents as doc
 from ..functions.network import BLOCK_SIZE, ipv4_block, ipv4_to_int
-from ..functions.timeutil import (epoch_minutes, local_time, millis_text, minutes_between,
-                                  parse_event_time, session_band, time_of_day)
+from ..functions.timeutil import (epoch_hour, epoch_minutes, hour_start, local_time, millis_text, minutes_between,
+                                  parse_event_time, session_band, time_of_day, wall_time)
 from ..operators.aggregates import ordered_listagg
 from ..operators.changes import delete_where, keep_first
 from ..operators.joins import range_join
+from ..operators.windows import with_next
 
 LOG_COLUMNS = ["log_file_name", "log_file_row_id", "load_ltz", "datetime_iso8601",
                "user_event", "user_login", "ip_address"]
@@ -36,14 +37,14 @@ TIMELINE_CHUNK_MINUTES = 1440
 
 # ---------------------------------------------------------------- delivered files
 
-def delivery_elements(deliveries: DataFrame) -> DataFrame:
+def delivery_elements(deliveries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every element of every body that parses as a JSON array without repeated keys.
 
-    Columns: file_name, pos (from 1), elem (variant).
+    Columns: file_name, pos (from 1), elem (variant), and those of ``carry``.
     """
     arr = doc.array_elements(doc.parse_document("body"))
-    return deliveries.select("file_name", F.posexplode(arr).alias("pos0", "elem")) \
-        .select("file_name", (F.col("pos0") + 1).cast("bigint").alias("pos"), "elem")
+    return deliveries.select("file_name", *carry, F.posexplode(arr).alias("pos0", "elem")) \
+        .select("file_name", (F.col("pos0") + 1).cast("bigint").alias("pos"), "elem", *carry)
 
 
 def _record_columns(elem: Column) -> list[Column]:
@@ -55,11 +56,11 @@ def _record_columns(elem: Column) -> list[Column]:
     ]
 
 
-def typed_log_rows(deliveries: DataFrame) -> DataFrame:
+def typed_log_rows(deliveries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed rows of every object element, with file name and position (no load time)."""
-    e = delivery_elements(deliveries).where(doc.is_object("elem"))
+    e = delivery_elements(deliveries, carry).where(doc.is_object("elem"))
     return e.select(F.col("file_name").alias("log_file_name"),
-                    F.col("pos").alias("log_file_row_id"), *_record_columns(F.col("elem")))
+                    F.col("pos").alias("log_file_row_id"), *_record_columns(F.col("elem")), *carry)
 
 
 def parse_game_logs(deliveries: DataFrame) -> DataFrame:
@@ -139,6 +140,34 @@ def resent_files(deliveries: DataFrame) -> DataFrame:
     return j.select("file_name", "original_file_name", delay.cast("bigint").alias("delay_seconds"))
 
 
+def delivery_gaps(deliveries: DataFrame, minutes: float = 10, zone: str = "America/Denver") -> DataFrame:
+    """Pauses of more than ``minutes`` between consecutive deliveries, also as wall time in ``zone``."""
+    arrivals = deliveries.select(F.col("delivered_at").alias("gap_start")).where(F.col("gap_start").isNotNull()).distinct()
+    pairs = with_next(arrivals, [], {"at": F.col("gap_start")}, F.floor(F.unix_seconds("gap_start") / 3600))
+    micros = F.unix_micros("next.at") - F.unix_micros("gap_start")
+    gaps = pairs.where(micros > int(minutes * 60_000_000)).select("gap_start", F.col("next.at").alias("gap_end"), F.floor(micros / F.lit(1_000_000)).alias("gap_seconds"))
+    return gaps.select("gap_start", "gap_end", wall_time("gap_start", zone).alias("gap_start_local"), wall_time("gap_end", zone).alias("gap_end_local"), "gap_seconds")
+
+
+def resent_rows(logs: DataFrame) -> DataFrame:
+    """Rows of files whose content was loaded before under another name, with that file's name.
+
+    A file's content is its set of distinct rows, in any order.  It is reduced to a fingerprint that
+    combines map-side: the number of distinct rows, and two 64-bit hashes of each combined by XOR.  So neither a
+    very long file nor many equal ones gather in one task.
+    """
+    content = ["log_file_row_id", "datetime_iso8601", "user_event", "user_login", "ip_address"]
+    rows = logs.groupBy("log_file_name", *content).agg(F.min("load_ltz").alias("loaded"))
+    # NULL and empty text, or a value in the next column, must not hash alike.
+    values = [v for c in content for v in (F.col(c).isNull(), F.col(c))]
+    files = rows.groupBy("log_file_name").agg(F.min("loaded").alias("loaded"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*values)).alias("a"),
+                                              F.bit_xor(F.xxhash64(F.lit("b"), *values)).alias("b"))
+    originals = files.groupBy("n", "a", "b").agg(F.min(F.struct("loaded", "log_file_name")).alias("first"), F.count(F.lit(1)).alias("files")).where(F.col("files") > 1)
+    resent = files.join(originals, ["n", "a", "b"]).select("log_file_name", F.col("first.log_file_name").alias("original_file_name")) \
+        .where(F.col("log_file_name") != F.col("original_file_name"))
+    return logs.join(resent, "log_file_name").select(*LOG_COLUMNS, "original_file_name")
+
+
 def stage_tallies(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
     """Files delivered, raw records, parsed records and enriched records, one row each."""
     e = delivery_elements(deliveries).where(doc.is_object("elem"))
@@ -322,6 +351,35 @@ def gamer_session_summary(enhanced: DataFrame) -> DataFrame:
         F.sum("game_session_length").cast("bigint").alias("total_minutes"))
 
 
+def players_by_hour(logs: DataFrame) -> DataFrame:
+    """Distinct gamers online and arrivals in each UTC hour that any stay touches.
+
+    A stay is a login directly followed by the same gamer's logoff.  A gamer's stays can only share
+    the hours in which one begins or ends; these are counted as distinct (gamer, hour) pairs.  The full
+    hours between them are counted by their first and last alone and summed over time, so
+    a stay of several years costs no more than one of an hour.
+    """
+    key = ["user_login", "datetime_iso8601", "user_event"]
+    events = logs.select(*key).dropna().distinct()
+    paired = with_next(events, ["user_login"], {"time": F.col("datetime_iso8601"), "event": F.col("user_event")}, epoch_hour("datetime_iso8601"))
+    stays = paired.where((F.col("user_event") == "login") & (F.col("next.event") == "logoff")) \
+        .select("user_login", epoch_hour("datetime_iso8601").alias("first"), epoch_hour("next.time").alias("last"))
+    edges = stays.select("user_login", F.explode(F.array("first", "last")).alias("hour")).distinct() \
+        .groupBy("hour").agg(F.count(F.lit(1)).alias("players"))
+    arrivals = stays.groupBy(F.col("first").alias("hour")).agg(F.count(F.lit(1)).alias("arrivals"))
+    steps = stays.where(F.col("last") > F.col("first") + 1) \
+        .select(F.inline(F.array(F.struct((F.col("first") + 1).alias("hour"), F.lit(1).alias("step")),
+                                 F.struct(F.col("last").alias("hour"), F.lit(-1).alias("step"))))) \
+        .groupBy("hour").agg(F.sum("step").alias("step"))
+    # One row for each hour of the calendar at most, so a single window over all of them is small.
+    by_hour = Window.orderBy("hour")
+    spans = steps.select("hour", F.sum("step").over(by_hour).alias("players"), (F.lead("hour").over(by_hour) - 1).alias("until")).where(F.col("players") > 0)
+    between = spans.select(F.explode(F.sequence("hour", "until")).alias("hour"), "players")
+    return edges.unionByName(between).unionByName(arrivals, allowMissingColumns=True).groupBy("hour").agg(
+        F.sum("players").alias("players"), F.coalesce(F.sum("arrivals"), F.lit(0)).alias("arrivals")) \
+        .select(hour_start("hour").alias("hour_start"), "players", "arrivals")
+
+
 # ---------------------------------------------------------------- audience tallies
 
 def gamer_cities(enhanced: DataFrame) -> DataFrame:
