@@ -21,6 +21,12 @@ CAFE_LAT = 39.76471253574085
 _NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 POINT_WKT = rf"^POINT\(({_NUMBER}) ({_NUMBER})\)\z"
 
+# Shapes as other tools write them: any letter case, and blanks between the parts.
+_POSITION = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
+_RING = rf"\({_POSITION}(?:,{_POSITION})*+\)"
+SHAPES_WKT = {"POINT": rf"(?i)^\s*POINT\s*\({_POSITION}\)\s*\z", "LINESTRING": rf"(?i)^\s*LINESTRING\s*{_RING}\s*\z",
+              "POLYGON": rf"(?i)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*+\s*\)\s*\z"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,6 +62,21 @@ def point_lat(wkt: Column | str) -> Column:
     return F.when(w.rlike(POINT_WKT), F.regexp_extract(w, POINT_WKT, 2).cast("double"))
 
 
+def shape_kind(wkt: Column | str) -> Column:
+    """'POINT', 'LINESTRING' or 'POLYGON' for such WKT text; NULL for other text."""
+    w = _col(wkt)
+    return F.coalesce(*[F.when(w.rlike(pattern), F.lit(kind)) for kind, pattern in SHAPES_WKT.items()])
+
+
+def shape_rings(wkt: Column | str) -> Column:
+    """Positions of a WKT shape, one array for a point or line and one for each ring of a polygon; NULL for other text."""
+    def positions(ring: Column) -> Column:
+        return F.transform(F.split(ring, ","), lambda p: F.transform(F.regexp_extract_all(p, F.lit(_NUMBER), F.lit(0)), lambda n: n.cast("double")))
+
+    w = _col(wkt)
+    return F.when(shape_kind(w).isNotNull(), F.transform(F.regexp_extract_all(w, F.lit(r"\(([^()]+)\)"), F.lit(1)), positions))
+
+
 def fixed_text(x: Column | str, scale: int = 8) -> Column:
     """Decimal text with exactly ``scale`` digits after the point, rounded half up."""
     return _col(x).cast(f"decimal(38,{scale})").cast("string")

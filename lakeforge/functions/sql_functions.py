@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from .geo import CAFE_LAT, CAFE_LNG, EARTH_RADIUS_M
+from .geo import CAFE_LAT, CAFE_LNG, EARTH_RADIUS_M, POINT_WKT
 
 
 def register(spark: SparkSession) -> None:
@@ -16,7 +16,7 @@ def register(spark: SparkSession) -> None:
            f"cos(radians({CAFE_LAT})) * cos(radians(lat)) * pow(sin(radians(lng - ({CAFE_LNG})) / 2), 2))))")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION distance_to_cafe(lng DOUBLE, lat DOUBLE) "
               f"RETURNS DOUBLE RETURN CASE WHEN lng IS NULL OR lat IS NULL THEN NULL ELSE {hav} END")
-    pattern = r"^\\s*POINT\\s*\\(\\s*([-+0-9.eE]+)\\s+([-+0-9.eE]+)\\s*\\)\\s*$"
+    pattern = POINT_WKT.replace("\\", "\\\\")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION distance_to_cafe_wkt(wkt STRING) RETURNS DOUBLE RETURN "
               f"distance_to_cafe(try_cast(regexp_extract(wkt, '{pattern}', 1) AS DOUBLE), "
               f"try_cast(regexp_extract(wkt, '{pattern}', 2) AS DOUBLE))")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators.aggregates import ordered_listagg
+from ..operators import versions
 from ..operators.changes import duplicate_keys, merge_update, update_where, with_defaults
 from ..operators.ids import assign_ids
 
@@ -40,6 +41,16 @@ def build_orders(picks: DataFrame, key: str = "pick_key", start: int = 1, step:
     return with_defaults(numbered, ORDER_SCHEMA, {"order_filled": F.lit(False), "order_ts": ts}, keep=[key])
 
 
+def take_orders(spark: SparkSession, picks: DataFrame, home: str, key: str = "pick_key") -> None:
+    """Append a batch of orders to the orders table at ``home``, with ids and a batch number that go on from those stored.
+
+    The picks' key is kept with each order.  Stored orders are not touched.
+    """
+    stored = versions.current(spark, home)
+    last = stored.agg(F.max("batch")).first()[0] if stored is not None else None
+    versions.append(build_orders(picks, key, existing=stored).withColumn("batch", F.lit((last or 0) + 1)), home)
+
+
 def order_id_clashes(orders: DataFrame) -> DataFrame:
     """Order ids that occur more than once (none when ids are assigned by ``build_orders``)."""
     return duplicate_keys(orders, ["order_uid"])

@@ -99,6 +99,19 @@ def assembled_lines(typed: DataFrame, chunk_points: int = LINE_CHUNK_POINTS) ->
         "trail_length", "point_count", "min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth")
 
 
+def wkt_shapes(shapes: DataFrame) -> DataFrame:
+    """Kind, vertices, length and bounds of shapes delivered as WKT (``shape_name``, ``wkt``).
+
+    A polygon's length is that of all its rings.  Text that is no point, line or polygon gives NULLs.
+    """
+    read = shapes.select("shape_name", geo.shape_kind("wkt").alias("kind"), geo.shape_rings("wkt").alias("rings")) \
+        .withColumn("positions", F.flatten("rings"))
+    length = F.aggregate(F.transform("rings", geo.line_length), F.lit(0.0), lambda total, ring: total + ring)
+    return read.select("shape_name", "kind", F.when(F.col("kind").isNotNull(), F.size("positions")).cast("bigint").alias("vertices"), length.alias("length"),
+                       F.array_min(geo.lngs("positions")).alias("min_lng"), F.array_max(geo.lngs("positions")).alias("max_lng"),
+                       F.array_min(geo.lats("positions")).alias("min_lat"), F.array_max(geo.lats("positions")).alias("max_lat"))
+
+
 # ------------------------------------------------------------------ GeoJSON files
 
 def _positions(geometry: Column) -> Column:
