@@ -34,10 +34,10 @@ def history_days(history: DataFrame, postal_code: str, country: str, first: str,
     return rows.agg(F.count(F.lit(1)).alias("days"))
 
 
-def country_currencies(countries: DataFrame, country_to_currency: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Each country with its currency code and name (NULL when unmapped)."""
-    m = country_to_currency.select("country_char_code", "currency_char_code")
-    c = currencies.select(F.col("currency_char_code").alias("code"), F.col("currency_digital_name").alias("currency_name"))
-    j = countries.join(m, countries["alpha_code_3digit"] == m["country_char_code"], "left") \
-        .join(c, F.col("currency_char_code") == c["code"], "left")
-    return j.select("iso_country_name", "alpha_code_3digit", "currency_char_code", "currency_name")
+def mailing_history(targets: DataFrame, history: DataFrame, country: str, first: str, last: str) -> DataFrame:
+    """For each targeted postal code, the distinct days of its history within an inclusive date range."""
+    rows = history.where((F.col("country") == country) & F.col("date_valid_std").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+    # Days are made distinct before the join, so a code with very many rows reaches it as a few hundred.
+    per_code = rows.select("postal_code", "date_valid_std").distinct().groupBy("postal_code").agg(
+        F.count(F.lit(1)).alias("days"), F.min("date_valid_std").alias("first_day"), F.max("date_valid_std").alias("last_day"))
+    return targets.join(per_code, "postal_code", "left").select("postal_code", F.coalesce("days", F.lit(0)).alias("days"), "first_day", "last_day")

@@ -43,8 +43,8 @@ def point_wkt(typed: DataFrame) -> DataFrame:
         "trail_name", "point_id", F.concat(F.lit("POINT("), F.col("coord_pair"), F.lit(")")).alias("trail_point"))
 
 
-def points_with_distance(typed: DataFrame) -> DataFrame:
-    return typed.withColumn("distance_to_melanies", geo.distance_to("lng", "lat"))
+def points_with_distance(typed: DataFrame, cafe: tuple[float, float] = (geo.CAFE_LNG, geo.CAFE_LAT)) -> DataFrame:
+    return typed.withColumn("distance_to_melanies", geo.distance_to("lng", "lat", cafe))
 
 
 # Points per chunk when a trail's vertices are assembled in parallel pieces.

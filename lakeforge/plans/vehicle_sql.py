@@ -29,3 +29,9 @@ BACKFILL_INVENTORY = f"""WITH {_BACKFILLED} SELECT * FROM filled"""
 
 UNDECODED_VINS = f"""WITH {_BACKFILLED}
 SELECT count(*) AS rows_remaining, count(DISTINCT vin) AS vins_remaining FROM filled WHERE manuf_name IS NULL"""
+
+STOCK_BY_MODEL = f"""WITH {_DECODED},
+single AS (SELECT vin, any_value(make_name) AS make_name, any_value(model_name) AS model_name, any_value(model_year) AS model_year
+  FROM decoded GROUP BY vin HAVING count(*) = 1)
+SELECT make_name, model_name, model_year, count(*) AS vehicles FROM (SELECT DISTINCT vin FROM lot_stock) LEFT JOIN single USING (vin)
+GROUP BY ALL"""

@@ -57,6 +57,13 @@ def ambiguous(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("vin").agg(F.count(F.lit(1)).alias("matches")).where(F.col("matches") > 1)
 
 
+def count_by_model(stock: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Distinct VINs by make, model and year; those without a single decoding count together, with NULLs."""
+    described = ["make_name", "model_name", "model_year"]
+    single = decoded.groupBy("vin").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in described]).where(F.col("_n") == 1)
+    return stock.select("vin").distinct().join(single, "vin", "left").groupBy(*described).agg(F.count(F.lit(1)).alias("vehicles"))
+
+
 def stock_table(lot_stock: DataFrame) -> DataFrame:
     """Delivered inventory shaped as the stock table, attributes not yet decoded."""
     return lot_stock.select("vin", "exterior", "interior",
@@ -116,3 +123,7 @@ def backfill_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def undecoded_vins(spark: SparkSession, folder: str) -> DataFrame:
     stock = stock_table(read_table(spark, folder, "lot_stock"))
     return remaining(backfill(stock, _decoded(spark, folder)))
+
+
+def stock_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    return count_by_model(read_table(spark, folder, "lot_stock"), _decoded(spark, folder))
