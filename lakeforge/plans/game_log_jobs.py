@@ -187,3 +187,7 @@ def refresh_audience_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     home = fresh_location(spark, "audience")
     refresh_dashboard(spark, _deliveries(spark, folder), _locations(spark, folder), home)
     return dashboard(spark, home)
+
+
+def gamer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return gl.gamer_retention(_logs(spark, folder))

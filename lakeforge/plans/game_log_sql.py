@@ -180,3 +180,19 @@ o AS (SELECT log_file_name, first_value(log_file_name) OVER (PARTITION BY conten
   FROM f JOIN (SELECT log_file_name, min(load_ltz) AS loaded FROM loaded_logs GROUP BY log_file_name) USING (log_file_name))
 SELECT log_file_name, log_file_row_id, load_ltz, datetime_iso8601, user_event, user_login, ip_address, original_file_name
 FROM loaded_logs JOIN o USING (log_file_name) WHERE log_file_name <> original_file_name"""
+
+GAMER_RETENTION = """
+WITH w AS (SELECT DISTINCT user_login, date_trunc('week', datetime_iso8601)::DATE AS week FROM loaded_logs
+  WHERE user_login IS NOT NULL AND datetime_iso8601 IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY user_login) AS cohort_week FROM w),
+n AS (SELECT cohort_week, count(DISTINCT user_login) AS cohort_gamers FROM c GROUP BY cohort_week)
+SELECT cohort_week, (week - cohort_week) // 7 AS week_number, count(*) AS gamers, any_value(cohort_gamers) AS cohort_gamers
+FROM c JOIN n USING (cohort_week) GROUP BY cohort_week, week_number"""
+
+EVENTS_LOCATED_LATER = """
+WITH located AS (SELECT DISTINCT l.user_login AS gamer_name, l.datetime_iso8601 AS game_event_utc, l.user_event AS game_event_name, i.join_key % 2 = 0 AS early
+  FROM loaded_logs l JOIN ip_locations i ON i.timezone IS NOT NULL AND l.datetime_iso8601 IS NOT NULL
+   AND regexp_full_match(l.ip_address, '[0-9]{1,3}(\\.[0-9]{1,3}){3}')
+   AND list_reduce([x::BIGINT FOR x IN string_split(l.ip_address, '.')], lambda a, b: a * 256 + b) BETWEEN i.start_ip_int AND i.end_ip_int
+   AND list_max([x::INT FOR x IN string_split(l.ip_address, '.')]) <= 255)
+SELECT gamer_name, game_event_utc, game_event_name, NOT bool_or(early) AS added_later FROM located GROUP BY ALL"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import documents as doc
@@ -18,7 +18,7 @@ from ..functions.network import BLOCK_SIZE, ipv4_block, ipv4_to_int
 from ..functions.timeutil import (epoch_hour, epoch_minutes, hour_start, local_time, millis_text, minutes_between,
                                   parse_event_time, session_band, time_of_day, wall_time)
 from ..operators.aggregates import ordered_listagg
-from ..operators.changes import delete_where, keep_first
+from ..operators.changes import add_column, delete_where, keep_first, merge_insert
 from ..operators.joins import range_join
 from ..operators.windows import with_next
 
@@ -287,6 +287,23 @@ def enhanced_table(logs: DataFrame, locations: DataFrame) -> DataFrame:
     return dedupe_enhanced(enriched).select(*ENHANCED_COLUMNS)
 
 
+def add_missed_events(spark: SparkSession, stored: str, logs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the events that could not be located when the enhanced table at ``stored`` was built, and return the table.
+
+    Only log rows whose merge key the table lacks are located again, with all of ``locations``.  They go to new
+    files; ``added_later`` tells them from the rows stored before, which stay as they are.
+    """
+    table = spark.read.parquet(stored)
+    if "added_later" not in table.columns:
+        table = add_column(table, "added_later", "boolean")
+    keyed = logs.select("*", F.col("user_login").alias("gamer_name"), F.col("datetime_iso8601").alias("game_event_utc"), F.col("user_event").alias("game_event_name"))
+    missing = merge_insert(table, keyed, MERGE_KEY, null_safe=True).select(*logs.columns)
+    added = add_column(enhanced_table(missing, locations), "added_later", "boolean", F.lit(True))
+    added.write.mode("append").parquet(stored)
+    whole = spark.read.schema(added.schema).parquet(stored)
+    return whole.withColumn("added_later", F.coalesce("added_later", F.lit(False)))
+
+
 def delete_gamer(enhanced: DataFrame, gamer: str) -> DataFrame:
     """The table without one gamer's rows (exact name; NULL names kept)."""
     return delete_where(enhanced, F.col("gamer_name") == F.lit(gamer))
@@ -427,3 +444,18 @@ def gamer_roaming(enhanced: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("country")), ", ").alias("country_list"),
         F.sum("n").cast("bigint").alias("events"))
     return per_gamer.where(F.col("countries") > 1)
+
+
+def gamer_retention(logs: DataFrame) -> DataFrame:
+    """Gamers of each first week that played again in each later week; weeks begin on Monday, UTC.
+
+    Events are reduced to one row per gamer and week before anything else, so very active gamers weigh no more than others.
+    """
+    weeks = logs.where(F.col("user_login").isNotNull() & F.col("datetime_iso8601").isNotNull()) \
+        .select("user_login", F.date_trunc("week", "datetime_iso8601").cast("date").alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_login"))
+    counts = weeks.withColumn("cohort_week", first).groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_number")) \
+        .agg(F.count(F.lit(1)).alias("gamers"))
+    # All of a cohort's gamers play in its first week.
+    whole = F.first("gamers").over(Window.partitionBy("cohort_week").orderBy("week_number"))
+    return counts.withColumn("cohort_gamers", whole)

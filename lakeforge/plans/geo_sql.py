@@ -149,3 +149,11 @@ SELECT json_extract_string(f.f, '$.properties.surface') AS surface, count(*) AS
        CAST(sum(CASE WHEN json_extract_string(f.f, '$.geometry.type') = 'LineString' THEN 1 ELSE 0 END) AS BIGINT) AS lines,
        coalesce(sum(CASE WHEN json_extract_string(f.f, '$.geometry.type') = 'LineString' THEN s.len END), 0.0) AS total_length
 FROM feats f LEFT JOIN fstats s USING (file_name, feature_index) GROUP BY 1"""
+
+TRAIL_CLIMBS = """
+WITH p AS (SELECT trail_name, sequence_1, any_value(elevation) AS e, CAST(any_value(latitude) AS DECIMAL(11, 8))::DOUBLE AS x, CAST(any_value(longitude) AS DECIMAL(11, 8))::DOUBLE AS y
+  FROM trail_points WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY trail_name, sequence_1),
+n AS (SELECT *, lead(e) OVER w - e AS rise, lead(x) OVER w AS nx, lead(y) OVER w AS ny FROM p WINDOW w AS (PARTITION BY trail_name ORDER BY sequence_1))
+SELECT trail_name, coalesce(sum(12742017.6 * asin(sqrt(sin(radians(ny - y) / 2) ** 2 + cos(radians(y)) * cos(radians(ny)) * sin(radians(nx - x) / 2) ** 2))), 0) AS trail_length,
+  coalesce(sum(greatest(rise, 0)), 0) AS ascent, coalesce(sum(greatest(-rise, 0)), 0) AS descent, min(e) AS lowest, max(e) AS highest
+FROM n GROUP BY trail_name"""

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from ..functions import documents as doc
 from ..functions import geo
 from ..operators.changes import publish, rewrite_table, update_where
+from ..operators.windows import with_next
 from ..session import fresh_location
 from ..sources.tables import read_table
 
@@ -99,6 +100,24 @@ def assembled_lines(typed: DataFrame, chunk_points: int = LINE_CHUNK_POINTS) ->
         "trail_length", "point_count", "min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth")
 
 
+def trail_climbs(points: DataFrame, lng_column: str = "latitude", lat_column: str = "longitude") -> DataFrame:
+    """Length, metres climbed and descended, and height range of each trail, from points in order; copies count once.
+
+    Each point meets its successor within chunks of point numbers, so a very long trail is spread over many tasks.
+    """
+    own = {"point_id": "sequence_1", "lng": lng_column, "lat": lat_column, "elevation": "elevation"}
+    located = points.where(F.col(lng_column).isNotNull() & F.col(lat_column).isNotNull())
+    single = located.groupBy("trail_name", "sequence_1").agg(F.min(F.struct(*[F.col(c).alias(name) for name, c in own.items()])).alias("p"))
+    order = {c: (F.col(f"p.{c}").cast(COORD_TYPE).cast("double") if c in ("lng", "lat") else F.col(f"p.{c}")) for c in own}
+    paired = with_next(single.select("trail_name", F.struct(*[v.alias(c) for c, v in order.items()]).alias("p")), ["trail_name"],
+                       {c: F.col(f"p.{c}") for c in own}, F.floor(F.col("p.point_id") / LINE_CHUNK_POINTS))
+    rise = F.coalesce(F.col("next.elevation") - F.col("p.elevation"), F.lit(0.0))
+    step = geo.haversine(F.col("p.lng"), F.col("p.lat"), F.col("next.lng"), F.col("next.lat"))
+    return paired.groupBy("trail_name").agg(
+        F.coalesce(F.sum(step), F.lit(0.0)).alias("trail_length"), F.sum(F.greatest(rise, F.lit(0.0))).alias("ascent"),
+        F.sum(F.greatest(-rise, F.lit(0.0))).alias("descent"), F.min("p.elevation").alias("lowest"), F.max("p.elevation").alias("highest"))
+
+
 def wkt_shapes(shapes: DataFrame) -> DataFrame:
     """Kind, vertices, length and bounds of shapes delivered as WKT (``shape_name``, ``wkt``).
 
@@ -296,3 +315,7 @@ def update_published_points(spark: SparkSession, folder: str) -> DataFrame:
     publish(published_rows(points_with_distance(_typed(spark, folder)), "trail_publisher"),
             PUBLISHED_SCHEMA, location)
     return rewrite_table(rename_publisher(spark.read.parquet(location)), "published_trail_points")
+
+
+def trail_climb_table(spark: SparkSession, folder: str) -> DataFrame:
+    return trail_climbs(read_table(spark, folder, "trail_points"))

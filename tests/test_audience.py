@@ -19,7 +19,7 @@ from lakeforge.streaming.ingest import typed_load
 from support import assert_same, data_folder, duckdb_over, normalized
 
 JOBS = {jobs.players_online_by_hour: sql.PLAYERS_ONLINE_BY_HOUR, jobs.log_delivery_gaps: sql.LOG_DELIVERY_GAPS,
-        jobs.resent_rows_loaded: sql.RESENT_ROWS_LOADED}
+        jobs.resent_rows_loaded: sql.RESENT_ROWS_LOADED, jobs.gamer_retention: sql.GAMER_RETENTION}
 LOGS = "log_file_name string, log_file_row_id long, load_ltz timestamp, datetime_iso8601 timestamp_ntz, user_event string, user_login string, ip_address string"
 NOON = datetime(2025, 1, 1, 12)
 
@@ -126,3 +126,17 @@ def test_next_rows_over_chunks(spark):
         mine = sorted(v for k, v in rows if k == key)
         want.update((key, v, after) for v, after in zip(mine, [*mine[1:], None]))
     assert Counter((r.k, r.v, r.next and r.next.v) for r in got) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_missed_events_are_located_later(spark, scale):
+    folder = data_folder(scale)
+    logs, locations = read_table(spark, folder, "loaded_logs"), read_table(spark, folder, "ip_locations")
+    stored = fresh_location(spark, "logs_enhanced")
+    before = gl.enhanced_table(logs, locations.where("join_key % 2 = 0"))
+    before.write.parquet(stored)
+    first = normalized(gl.add_missed_events(spark, stored, logs, locations).collect())
+    again = gl.add_missed_events(spark, stored, logs, locations)
+    assert normalized(again.collect()) == first
+    assert normalized(again.where("NOT added_later").drop("added_later").collect()) == normalized(before.collect())
+    assert assert_same(again.select(*gl.MERGE_KEY, "added_later"), duckdb_over(folder), sql.EVENTS_LOCATED_LATER) > 0

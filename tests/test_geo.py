@@ -17,6 +17,7 @@ CASES = [
     (places.places_near_trails, sql.PLACES_NEAR_TRAILS),
     (trails.typed_trail_points, sql.TYPED_TRAIL_POINTS),
     (trails.trail_point_wkt, sql.TRAIL_POINT_WKT),
+    (trails.trail_climb_table, sql.TRAIL_CLIMBS),
     (trails.trail_linestrings, sql.TRAIL_LINESTRINGS),
     (trails.trail_geojson_lines, sql.TRAIL_GEOJSON_LINES),
     (trails.geojson_vertices, sql.GEOJSON_VERTICES),

@@ -28,6 +28,15 @@ def test_json_array_files_round_trip(spark, tmp_path):
     assert listing["a/one.json"] == len((tmp_path / "a" / "one.json").read_bytes())
 
 
+def test_listing_has_empty_files(spark, tmp_path):
+    (tmp_path / "a b+c%20").mkdir()
+    for name, text in {"a b+c%20/empty.json": "", "full.json": "[]"}.items():
+        (tmp_path / name).write_text(text)
+    got = list_files(spark, str(tmp_path), "u/").collect()
+    assert sorted(tuple(r)[:3] for r in got) == [("a b+c%20/empty.json", 0, "u/a b+c%20/empty.json"), ("full.json", 2, "u/full.json")]
+    assert all(abs(r.last_modified.timestamp() - tmp_path.stat().st_mtime) < 90_000 for r in got)
+
+
 def test_json_documents_and_external_table(spark, tmp_path):
     (tmp_path / "doc.geojson").write_text('{"type": "FeatureCollection",\n "features": []}')
     docs = read_json_documents(spark, str(tmp_path)).collect()
