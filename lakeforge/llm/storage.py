@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.session import fresh_location
 
 
+_made: list[str] = []  # folders that `stored` has written in this process and that are still there
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
@@ -16,10 +22,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
+    _made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def discarded_after(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes within the block, once the block's own result is written elsewhere."""
+    first = len(_made)
+    yield
+    for path in _made[first:]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _made[first:]
+
+
 MOST_SENT = 2_000_000
 
 

@@ -1,15 +1,20 @@
 """Corpus operators against plain Python on small rows, including odd ones.  All texts are made up for the tests."""
 
+import glob
+import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lakeforge.llm import decontamination, line_templates, mixing, quality, secrets, set_join, sharding, token_files, toxicity, vector_buckets
+from lakeforge.session import fresh_location
 
 DOCS = "doc_id long, text string, source string, shard string, taken string"
 
@@ -146,9 +151,7 @@ def test_numbers_survive_packing():
         assert token_files.unpack(*token_files.pack(numbers[:n]), n).tolist() == numbers[:n].tolist()
 
 
-def test_token_files_give_back_the_tokenizer_ids(docs):
-    import os
-    from tokenizers import Tokenizer
+def test_token_files_give_back_the_tokenizer_ids(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = docs.select("doc_id", "text").unionAll(docs.sparkSession.createDataFrame(
         [(50, "it's a_b  two\n\n three \n x!?é 12-3 "), (51, " lead\ttab\nnew"), (52, "a b 你好, wörld_'s"),
@@ -158,11 +161,30 @@ def test_token_files_give_back_the_tokenizer_ids(docs):
     for r in odd.collect():
         ids = plain.encode(r.text or "", add_special_tokens=False).ids + [2]
         want[r.doc_id, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())] += 1
-    got = token_files.read_tokens(*token_files.write_tokens(odd, path)).orderBy("start").collect()
+    home = fresh_location(spark, "tokens")
+    token_files.write_tokens(odd, path, home)
+    # Another session has nothing but the files.
+    got = token_files.read_tokens(spark.newSession(), home).orderBy("start").collect()
     assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == want
     assert [r.start for r in got] == [sum(x.n_tokens for x in got[:i]) for i in range(len(got))]
 
 
+def test_token_files_stand_in_the_order_of_ids(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(i, rng.choice([1, 5, 900]))) for i in rng.sample(range(-3000, 3000), 3000)]
+    home = fresh_location(spark, "tokens")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), home)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{home}/documents/part-*.parquet"))
+    assert len(files) > 4
+    assert [i for f in files for i in pq.read_table(f)["doc_id"].to_pylist()] == sorted(i for i, _ in rows)
+    got = token_files.read_tokens(spark, home).orderBy("doc_id").collect()
+    assert [r.start for r in got] == np.cumsum([0, *[r.n_tokens for r in got[:-1]]]).tolist()
+
+
 def test_grades_on_held_out_texts(spark):
     def text(i):
         words = sentence(i, 80)
