@@ -50,15 +50,25 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+# Byte-level vocabularies write each byte as a visible character: printable ones as themselves, all others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class Pieces(dict):
     """Token ids of pieces of text as bytes, worked out when a piece is first met."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if piece.removeprefix(" ").isalpha():
+            # A single word is not cut further, so its merges can be asked for directly.
+            found = [token.id for token in self.merges.tokenize(piece.encode().decode("latin-1").translate(VISIBLE))]
+        else:
+            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = self[piece] = array("I", found).tobytes()
         return ids
 
 
