@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm.storage import stored
+from lakeforge.llm.storage import stored, under_own_names
 from lakeforge.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -101,8 +101,10 @@ def mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order, one row per copy that the mix takes.
 
     Rows stay whole: the one document of a source where its target ends is taken if at least half of it is due.
+    Null and empty texts are never taken, a null source is one of its own, and no documents give none.
     """
-    taken = mix(docs, carry=docs.columns)
+    plain, name = under_own_names(docs)
+    taken = mix(plain, name["doc_id"], name["text"], name["source"], carry=[*name.values()])
     whole = F.when(F.col("_part") * 2 < F.col("_size"), F.filter("positions", lambda p, i: i < F.floor(F.col("taken") / F.col("_size")))).otherwise(F.col("positions"))
-    copies = taken.select(*[F.col(c) for c in docs.columns], F.explode(whole).alias("_position"))
-    return copies.orderBy("_position").drop("_position")
+    copies = taken.select(*name.values(), F.explode(whole).alias("_position"))
+    return copies.orderBy("_position").drop("_position").toDF(*docs.columns)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.storage import stored
+from lakeforge.llm.storage import stored, under_own_names
 from lakeforge.llm.training import labelled_sample
 from lakeforge.llm.words import text_bytes, word_hashes
 from lakeforge.sources.tables import table_path
@@ -137,6 +137,10 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality model keeps."""
+    """The documents that the quality model keeps, with all their columns, whatever these are called.
+
+    Null and empty texts go.  Equal rows share their fate, and no documents give none.
+    """
     model = document_model(docs, spark.read.parquet(table_path(folder, "labels")))
-    return grade_documents(docs, model).where("kept").select(docs.columns)
+    plain, name = under_own_names(docs)
+    return grade_documents(plain, model, name["text"]).where("kept").select(*name.values()).toDF(*docs.columns)

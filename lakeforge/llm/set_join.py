@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import components, local_roots
-from lakeforge.llm.storage import sent_if_few, stored
+from lakeforge.llm.storage import sent_if_few, stored, under_own_names
 from lakeforge.llm.words import shingle_set, word_hashes
 from lakeforge.sources.tables import table_path
 
@@ -206,7 +206,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplication_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group, the first in the table, and every document that is in none."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    found = join_similar_sets(numbered, id_col="_row")
-    return numbered.join(stored(found.where("_row != component_id").select("_row"), "repeated_rows"), "_row", "left_anti").drop("_row")
+    """One document of each group, the first in the table, and every document that is in none.
+
+    Null texts and texts without words stay, as they are like nothing.  Columns may have any name.
+    """
+    plain, name = under_own_names(docs)
+    numbered = stored(plain.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    found = join_similar_sets(numbered, "_row", name["text"])
+    return numbered.join(stored(found.where("_row != component_id").select("_row"), "repeated_rows"), "_row", "left_anti").drop("_row").toDF(*docs.columns)

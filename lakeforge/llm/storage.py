@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.session import fresh_location
 
 
-_made: list[str] = []  # folders that `stored` has written in this process and that are still there
+_notes: list[list[str]] = []  # one list for each open `tables_made`
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,20 +22,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
-    _made.append(path)
+    for made in _notes:
+        made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def discarded_after(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that ``stored`` writes within the block, once the block's own result is written elsewhere."""
-    first = len(_made)
-    yield
-    for path in _made[first:]:
+def tables_made() -> Iterator[list[str]]:
+    """The folders that ``stored`` writes within the block."""
+    made: list[str] = []
+    _notes.append(made)
+    try:
+        yield made
+    finally:
+        _notes.remove(made)
+
+
+def delete_tables(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders noted by ``tables_made``; whatever was read from them must be written elsewhere by now."""
+    for path in made:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    del _made[first:]
+    made.clear()
+
+
+def under_own_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by their place, and the new name of each, so that none clashes with a column added later."""
+    names = {name: f"_c{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
 
 
 MOST_SENT = 2_000_000

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeforge.llm.storage import discarded_after, stored
+from lakeforge.llm.storage import delete_tables, stored, tables_made
 from lakeforge.session import fresh_location
 from lakeforge.sources.tables import table_path
 
@@ -139,7 +139,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, home: str, id_col: str = "doc_
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "n"])
 
-    with discarded_after(spark):
+    with tables_made() as made:
         plain = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, f"id {kind}, n_tokens long, ids binary"), "token_ids")
         # One row per token of the vocabulary at most.
         ranked = plain.select("ids", "n_tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
@@ -161,6 +161,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, home: str, id_col: str = "doc_
         ordered.mapInArrow(compress, f"id {kind}, before long, n_tokens long, control binary, data binary") \
             .select(F.col("id").alias(id_col), F.spark_partition_id().alias("part"), "before", "n_tokens", "control", "data").write.parquet(f"{home}/documents")
         spark.createDataFrame(list(enumerate(vocabulary)), "number int, token long").write.parquet(f"{home}/vocabulary")
+    delete_tables(spark, made)
 
 
 def _ids(raw: bytes, count: int) -> np.ndarray:
