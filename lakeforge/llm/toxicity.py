@@ -1,8 +1,8 @@
 """Toxicity by a weighted lexicon that is matched in one pass over each text.
 
 Homoglyphs, accents and digits that stand for letters are folded first, in the
-texts as in the lexicon.  Words and beginnings of words that mark toxic labels get
-weights; phrases in which they are harmless take them back.
+texts as in the lexicon.  Words that mark toxic labels get weights, and beginnings of
+words where no single word does as well; phrases in which they are harmless take them back.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ LOOKALIKES = {
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown", "pathetic fallacy", "pond scum", "soap scum")
 PREFIXES = (4, 5, 6, 7)
 CHANCE = 1  # terms that may enter by chance
+FAMILY = 1.5  # times as many toxic texts as its best word a beginning needs to stand for its whole family
 
 
 class _Fold(dict):
@@ -88,16 +89,14 @@ def matched(text: str, lexicon: Lexicon) -> tuple[float, int]:
     automaton = _automaton(lexicon.terms, lexicon.exceptions)
     if not len(automaton):
         return 0.0, words
-    hits, harmless = {}, []
+    hits, harmless = {}, set()
     for end, (size, weight) in automaton.iter(folded):
         begin = end + 1 - size
         if weight:
             hits[begin] = max(weight, hits.get(begin, 0.0))  # one word counts once
         else:
-            harmless.append((begin, end))
-    if harmless:
-        hits = {at: w for at, w in hits.items() if not any(a <= at <= b for a, b in harmless)}
-    return sum(hits.values()), words
+            harmless.update(range(begin, end + 1))
+    return sum(weight for at, weight in hits.items() if at not in harmless), words
 
 
 def _inputs(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -132,7 +131,8 @@ def fit_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     """Learn terms, weights and the score's curve from rows of ``text`` and ``label`` (1: toxic).
 
     A term enters when its share of toxic texts is too high for chance, given how many terms were
-    tried.  Without texts of both labels the lexicon is empty and all scores are low.
+    tried.  The beginning of a word also opens harmless words ("path" for "pathetic"), so it enters only
+    where it marks ``FAMILY`` times as many toxic texts as any one word with it.  Without texts of both labels the lexicon is empty and all scores are low.
     """
     sample = stored(sample, "toxicity_sample")
     totals = sample.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
@@ -145,6 +145,12 @@ def fit_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     p = F.col("toxic") / F.col("seen")
     surprise = F.col("seen") * (p * F.log(p / base) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - base))).otherwise(0.0))
     telling = counts.where((p >= 0.5) & (surprise >= float(np.log(tried / CHANCE)))).collect()
+    best = Counter()  # toxic texts of the best whole word with each beginning
+    for row in telling:
+        if row["term"].endswith(" "):
+            for k in PREFIXES:
+                best[row["term"][:k + 1]] = max(best[row["term"][:k + 1]], row["toxic"])
+    telling = [row for row in telling if row["term"].endswith(" ") or row["toxic"] > FAMILY * best[row["term"]]]
     terms: dict[str, float] = {}
     for row in sorted(telling, key=lambda r: (-round(r["toxic"] / r["seen"], 2), len(r["term"]), r["term"])):
         term = row["term"]

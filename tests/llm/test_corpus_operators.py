@@ -205,3 +205,14 @@ def test_toxicity_sees_through_disguise(spark):
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), lexicon).collect()}
     assert min(got[1], got[2]) >= 0.7 and max(got[3], got[4], got[5], got[6]) < 0.3
     assert toxicity.fit_lexicon(spark.createDataFrame([], "text string, label int")).terms == ()
+
+
+def test_toxic_words_leave_their_harmless_neighbours_alone(spark):
+    # "blorfish" stands for a word of abuse; "zag..." for a family of rare forms that only its beginning catches.
+    forms = [f"zagg{end}" for end in ("en", "or", "um", "ine", "ot", "ack")]
+    toxic = [f"{sentence(i, 30)} {'blorfish' if i % 2 else forms[i // 2 % 6]} end" for i in range(72)]
+    sample = [(text, 1) for text in toxic] + [(f"{sentence(i, 30)} plain end", 0) for i in range(100, 250)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(sample, "text string, label int"), exceptions=("blorfish soup",))
+    rows = [(1, "a blorfish here"), (2, "a zaggeter here"), (3, "the blorf river"), (4, "blorfing all day"), (5, "blorfish soup " * 5000)]
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), lexicon).collect()}
+    assert min(got[1], got[2]) >= 0.7 and max(got[3], got[4], got[5]) < 0.3
