@@ -72,7 +72,8 @@ def compare(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int
     # A set that asks its own block is sent once, and a cell of one set has nothing to compare.
     cells = stored(asked.unionAll(held).groupBy("set_id", "block", "share").agg(F.max("probe").alias("probe"), F.max("member").alias("member")), "cells")
     several = cells.groupBy("block", "share").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("block", "share")
-    cells = stored(cells.join(several, ["block", "share"], "left_semi"), "compared_sets").join(sets, "set_id")
+    # Few sets are compared, so where possible their places go to the sets and not the long sets to them.
+    cells = sent_if_few(stored(cells.join(several, ["block", "share"], "left_semi"), "compared_sets")).join(sets, "set_id")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

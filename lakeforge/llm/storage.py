@@ -56,9 +56,9 @@ def under_own_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 MOST_SENT = 2_000_000
 
 
-def sent_if_few(hashes: DataFrame) -> DataFrame:
-    """Send a stored table of one 8-byte column to all tasks if it has ``MOST_SENT`` rows at most (16 MB).
+def sent_if_few(table: DataFrame) -> DataFrame:
+    """Send a stored table of numbers to all tasks if it has ``MOST_SENT`` values at most (16 MB).
 
     A larger one is left to a shuffled join, with the same result.
     """
-    return F.broadcast(hashes) if hashes.count() <= MOST_SENT else hashes
+    return F.broadcast(table) if table.count() * len(table.columns) <= MOST_SENT else table
