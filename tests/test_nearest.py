@@ -3,6 +3,7 @@
 import math
 import random
 
+from lakeforge.operators import nearest as search
 from lakeforge.operators.nearest import nearest
 from lakeforge.plans.places import nearest_competitors
 
@@ -33,3 +34,21 @@ def test_ties_and_no_competitor(spark):
     got = nearest_competitors(typed, spark.createDataFrame(rivals, columns)).collect()
     assert [(r.trail_name, r.place_id, r.name) for r in got] == [("t", 4, None)] and abs(got[0].distance - metres((1, 1), (3, 1))) < 1e-6
     assert [tuple(r) for r in nearest_competitors(typed, spark.createDataFrame(rivals[2:], columns)).collect()] == [("t", None, None, None)]
+
+
+def test_dense_city_is_not_compared_whole(spark, monkeypatch):
+    compared = []
+    closest = search._closest
+    monkeypatch.setattr(search, "_closest", lambda pairs, *args: compared.append(pairs.count()) or closest(pairs, *args))
+    rng = random.Random(3)
+
+    def spots(n):  # within some 200 m
+        return [(i, 10 + rng.uniform(0, 0.003), 50 + rng.uniform(0, 0.002)) for i in range(n)]
+
+    points, places = spots(1000), spots(1000)
+    trails = spark.createDataFrame([(f"t{i % 2}", x, y) for i, x, y in points], "trail string, lng double, lat double")
+    got = {r.trail: r for r in nearest(trails, spark.createDataFrame(places, "place_id long, lng double, lat double"), "trail", "place_id").collect()}
+    for k in range(2):
+        distance, place = min((metres(p, q), i) for j, *p in points if j % 2 == k for i, *q in places)
+        assert got[f"t{k}"].place_id == place and abs(got[f"t{k}"].distance - distance) < 1e-3
+    assert sum(compared) < 20_000  # of a million pairs
