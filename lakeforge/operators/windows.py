@@ -1,4 +1,4 @@
-"""Neighbouring rows in very large groups."""
+"""Neighbouring rows in very large groups, and tasks small enough to sort theirs."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def deal_finely(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to four times the usual number of partitions.
+
+    A window or an aggregate over the same keys then runs where the rows are, and its tasks sort a quarter of the rows.
+    """
+    return df.repartition(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_next(df: DataFrame, keys: Sequence[str], order: dict[str, Column], chunk: Column, out: str = "next") -> DataFrame:
     """Add the following row's ``order`` values within ``keys`` as the struct ``out``; NULL on the last row.
 

@@ -20,7 +20,7 @@ from ..functions.timeutil import (epoch_hour, epoch_minutes, hour_start, local_t
 from ..operators.aggregates import ordered_listagg
 from ..operators.changes import add_column, delete_where, keep_first, merge_insert
 from ..operators.joins import range_join
-from ..operators.windows import with_next
+from ..operators.windows import deal_finely, with_next
 
 LOG_COLUMNS = ["log_file_name", "log_file_row_id", "load_ltz", "datetime_iso8601",
                "user_event", "user_login", "ip_address"]
@@ -282,8 +282,13 @@ def dedupe_enhanced(enriched: DataFrame) -> DataFrame:
 
 
 def enhanced_table(logs: DataFrame, locations: DataFrame) -> DataFrame:
-    """The enhanced log table as an insert-only merge of all log rows leaves it."""
-    enriched = enrich_logs(logs, locations, carry=MERGE_PREFERENCE)
+    """The enhanced log table as an insert-only merge of all log rows leaves it.
+
+    Rows are dealt by merge key while they are still narrow.  So they are shuffled and sorted once, and a task
+    sorts few of the wide located rows.
+    """
+    dealt = deal_finely(logs.select(*LOG_COLUMNS), "user_login", "datetime_iso8601", "user_event")
+    enriched = enrich_logs(dealt, locations, carry=MERGE_PREFERENCE)
     return dedupe_enhanced(enriched).select(*ENHANCED_COLUMNS)
 
 
