@@ -330,7 +330,7 @@ def session_lengths(enhanced: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     e = enhanced.select("gamer_name", F.col("game_event_ltz").alias("login"), *carry).select(
         "*", F.coalesce(F.col("gamer_name"), F.lit("")).alias("_g"), F.col("gamer_name").isNull().alias("_gnull"),
         F.coalesce(F.floor(epoch_minutes("login") / SESSION_CHUNK_MINUTES), F.lit(0)).cast("bigint").alias("_chunk"))
-    within = e.withColumn("_next_in", F.lead("login").over(Window.partitionBy(*keys).orderBy("login")))
+    within = deal_finely(e, *keys).withColumn("_next_in", F.lead("login").over(Window.partitionBy(*keys).orderBy("login")))
     firsts = within.groupBy(*keys).agg(F.min("login").alias("_first"))
     nexts = firsts.withColumn("_next_first", F.lead("_first").over(
         Window.partitionBy("_g", "_gnull").orderBy("_chunk"))).drop("_first")

@@ -20,3 +20,10 @@ def test_enhanced_table(spark):
     table = gl.enhanced_table(logs, places)
     assert [(r.gamer_name, r.city) for r in table.collect()] == [("ann", "Perth")]
     assert table.rdd.getNumPartitions() == fine_parts(spark)
+
+
+def test_session_lengths(spark):
+    events = spark.createDataFrame([("ann", NOON), ("ann", NOON.replace(hour=14)), (None, NOON)], "gamer_name string, game_event_ltz timestamp_ntz")
+    sessions = gl.session_lengths(events)
+    assert sorted(r.game_session_length for r in sessions.collect()) == [0, 0, 120]
+    assert sessions.rdd.getNumPartitions() == fine_parts(spark)
