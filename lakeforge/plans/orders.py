@@ -10,6 +10,7 @@ from ..operators.aggregates import ordered_listagg
 from ..operators import versions
 from ..operators.changes import duplicate_keys, merge_update, update_where, with_defaults
 from ..operators.ids import assign_ids
+from ..operators.windows import deal_finely
 
 ORDER_SCHEMA = StructType([
     StructField("order_uid", LongType()),
@@ -28,8 +29,9 @@ def build_orders(picks: DataFrame, key: str = "pick_key", start: int = 1, step:
     Ingredients are distinct per order, taken in ascending byte order, each
     followed by one space.  Ids run start, start + step, ... in key order after
     ``offset`` earlier orders, or after the last id of ``existing`` orders; omitted columns take their defaults (not
-    filled, intake time).  The key column is kept beside the order columns.
+    filled, intake time).  The key column is kept beside the order columns.  Picks are dealt by key once, for all steps.
     """
+    picks = deal_finely(picks.select(key, "ingredient", "name_on_order"), key)
     names = picks.where(F.col("ingredient").isNotNull()).select(key, "ingredient").distinct()
     ranked = names.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy("ingredient"))) \
         .where(F.col("_r") <= MAX_INGREDIENTS)

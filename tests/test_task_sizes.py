@@ -4,6 +4,7 @@ from datetime import datetime
 
 from lakeforge.operators.changes import rewrite_table
 from lakeforge.plans import game_logs as gl
+from lakeforge.plans import orders as od
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -27,3 +28,12 @@ def test_session_lengths(spark):
     sessions = gl.session_lengths(events)
     assert sorted(r.game_session_length for r in sessions.collect()) == [0, 0, 120]
     assert sessions.rdd.getNumPartitions() == fine_parts(spark)
+
+
+def test_order_intake(spark, monkeypatch):
+    numbered = []
+    assign = od.assign_ids
+    monkeypatch.setattr(od, "assign_ids", lambda df, *args, **options: numbered.append(df.rdd.getNumPartitions()) or assign(df, *args, **options))
+    picks = spark.createDataFrame([(1, "kiwi", "ann"), (1, "fig", "ann"), (2, "fig", None)], "pick_key long, ingredient string, name_on_order string")
+    assert sorted((r.order_uid, r.ingredients) for r in od.build_orders(picks).collect()) == [(1, "fig kiwi "), (3, "fig ")]
+    assert numbered == [fine_parts(spark)]
