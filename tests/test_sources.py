@@ -37,6 +37,14 @@ def test_listing_has_empty_files(spark, tmp_path):
     assert all(abs(r.last_modified.timestamp() - tmp_path.stat().st_mtime) < 90_000 for r in got)
 
 
+def test_listing_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.json").write_text("[]")
+    listing = list_files(spark, str(tmp_path), "u/")
+    assert listing.agg(F.count(F.lit(1)), F.sum("size")).first() == (300, 600)
+    assert len(listing.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_json_documents_and_external_table(spark, tmp_path):
     (tmp_path / "doc.geojson").write_text('{"type": "FeatureCollection",\n "features": []}')
     docs = read_json_documents(spark, str(tmp_path)).collect()
