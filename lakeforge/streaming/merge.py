@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..plans.game_logs import ENHANCED_COLUMNS, MERGE_KEY, MERGE_PREFERENCE, dedupe_enhanced, enrich_logs
+from ..plans.game_logs import ENHANCED_COLUMNS, MERGE_KEY, enhanced_table
 from ..session import path_exists
 from .reader import file_stream
 
@@ -23,8 +23,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, locations: DataFrame, tar
     a batch does not grow with the table.  Appending is idempotent: replaying
     a batch finds its keys present and adds nothing.
     """
-    enriched = dedupe_enhanced(enrich_logs(batch, locations, carry=MERGE_PREFERENCE)) \
-        .select(*ENHANCED_COLUMNS).withColumn(PARTITION_COLUMN, F.to_date("game_event_utc")).persist()
+    enriched = enhanced_table(batch, locations).withColumn(PARTITION_COLUMN, F.to_date("game_event_utc")).persist()
     try:
         dates = [r[0] for r in enriched.select(PARTITION_COLUMN).distinct().collect()]
         if not dates:
@@ -37,7 +36,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, locations: DataFrame, tar
             for k in MERGE_KEY:
                 cond = cond & enriched[k].eqNullSafe(existing[k])
             new = enriched.join(existing, cond, "left_anti")
-        new.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(target)
+        # Each date's rows are brought together, so that a batch adds a few files a date and not one from every task.
+        new.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(target)
     finally:
         enriched.unpersist()
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from lakeforge.operators.changes import rewrite_table
 from lakeforge.plans import game_logs as gl
 from lakeforge.plans import orders as od
+from lakeforge.streaming.merge import merge_batch
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -23,6 +24,20 @@ def test_enhanced_table(spark):
     assert table.rdd.getNumPartitions() == fine_parts(spark)
 
 
+def test_merge_adds_one_file_for_a_date(spark, tmp_path):
+    logs = spark.createDataFrame([("f", i, NOON, NOON.replace(minute=i), "login", "ann", "1.0.0.7") for i in range(40)],
+                                 "log_file_name string, log_file_row_id long, load_ltz timestamp, datetime_iso8601 timestamp_ntz, user_event string, user_login string, ip_address string")
+    places = spark.createDataFrame([(16777216, 16777471, "Perth", "WA", "Australia", "Australia/Perth")],
+                                   "start_ip_int long, end_ip_int long, city string, region string, country string, timezone string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge_batch(spark, logs, places, str(tmp_path / "enhanced"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    table = spark.read.parquet(str(tmp_path / "enhanced"))
+    assert table.count() == 40 and len(table.inputFiles()) == 1
+
+
 def test_session_lengths(spark):
     events = spark.createDataFrame([("ann", NOON), ("ann", NOON.replace(hour=14)), (None, NOON)], "gamer_name string, game_event_ltz timestamp_ntz")
     sessions = gl.session_lengths(events)
