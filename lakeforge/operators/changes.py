@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import fresh_location
-
-
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   null_safe: bool) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k]) if null_safe else (left[k] == right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from .windows import deal_finely
 
 
 def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -31,15 +23,17 @@ def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
     With ``dedupe`` only one source row per key survives: the first by
     ``prefer`` (a list of sort columns).  ``null_safe`` lets NULL key parts
-    match each other.  Appending the result to the target is idempotent.
+    match each other, and leaves the rows dealt finely by ``keys``, so that a step over the same keys
+    does not shuffle them again.  Appending the result to the target is idempotent.
     """
     src = source
     if dedupe:
         src = keep_first(src, keys, prefer or [], null_safe=True)
-    tgt = target.select(*keys)
-    if null_safe:
-        return src.join(tgt, _key_condition(src, tgt, keys, True), "left_anti")
-    return src.join(tgt, list(keys), "left_anti")
+    if not null_safe:
+        return src.join(target.select(*keys), list(keys), "left_anti")
+    both = src.withColumn("_stored", F.lit(False)).unionByName(target.select(*keys, F.lit(True).alias("_stored")), allowMissingColumns=True)
+    known = deal_finely(both, *keys).withColumn("_known", F.max("_stored").over(Window.partitionBy(*keys)))
+    return known.where(~F.col("_known")).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src.schema])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

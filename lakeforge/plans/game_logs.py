@@ -301,8 +301,9 @@ def add_missed_events(spark: SparkSession, stored: str, logs: DataFrame, locatio
     table = spark.read.parquet(stored)
     if "added_later" not in table.columns:
         table = add_column(table, "added_later", "boolean")
-    keyed = logs.select("*", F.col("user_login").alias("gamer_name"), F.col("datetime_iso8601").alias("game_event_utc"), F.col("user_event").alias("game_event_name"))
-    missing = merge_insert(table, keyed, MERGE_KEY, null_safe=True).select(*logs.columns)
+    names = dict(zip(["user_login", "datetime_iso8601", "user_event"], MERGE_KEY))
+    missing = merge_insert(table, logs.select(*LOG_COLUMNS).withColumnsRenamed(names), MERGE_KEY, null_safe=True) \
+        .withColumnsRenamed({new: old for old, new in names.items()})
     added = add_column(enhanced_table(missing, locations), "added_later", "boolean", F.lit(True))
     added.write.mode("append").parquet(stored)
     whole = spark.read.schema(added.schema).parquet(stored)

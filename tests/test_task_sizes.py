@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from lakeforge.operators.changes import rewrite_table
+from lakeforge.operators.changes import merge_insert, rewrite_table
+from lakeforge.operators.windows import deal_finely
 from lakeforge.plans import game_logs as gl
 from lakeforge.plans import orders as od
 from lakeforge.streaming.merge import merge_batch
@@ -52,3 +53,14 @@ def test_order_intake(spark, monkeypatch):
     picks = spark.createDataFrame([(1, "kiwi", "ann"), (1, "fig", "ann"), (2, "fig", None)], "pick_key long, ingredient string, name_on_order string")
     assert sorted((r.order_uid, r.ingredients) for r in od.build_orders(picks).collect()) == [(1, "fig kiwi "), (3, "fig ")]
     assert numbered == [fine_parts(spark)]
+
+
+def test_merge_insert_shuffles_rows_once(spark):
+    stored = spark.createDataFrame([(None, 1), ("ann", 2)], "name string, n int")
+    source = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), ("ann", 1, "c"), ("ann", 1, "c"), ("ann", 2, "d")], "name string, n long, rest string")
+    new = merge_insert(stored, source, ["name", "n"], null_safe=True)
+    assert new.schema == source.schema
+    assert sorted((r.name or "", r.n, r.rest) for r in new.collect()) == [("", 2, "b"), ("ann", 1, "c"), ("ann", 1, "c")]
+    again = deal_finely(new.withColumnRenamed("name", "login"), "login", "n")
+    assert again._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert again.rdd.getNumPartitions() == fine_parts(spark)
