@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.storage import sent_if_few, stored
+from lakeforge.llm.storage import sent_if_few, stored, stored_in_buckets
 from lakeforge.sources.tables import table_path
 
 DEPTH = 3
 WILDCARD = "<*>"
 BLANKS = r"[\x20\x09-\x0D]+"
 BLANK = " \t\n\x0b\f\r"
-VARIABLE = r"^\W*\S*[0-9]\S*$"
+BLOCK_BITS = 10  # neighbouring rows kept together, as a power of two
+VARIABLE = "[0-9]"
 
 
 def tokens_of(line: Column) -> Column:
@@ -41,8 +42,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     or more.  Blank lines stay.  A null text stays null with no lines; rows with equal ids are separate
     documents; no rows give no rows.
     """
-    rows = stored(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                              F.monotonically_increasing_id().alias("_row")), "template_rows")
+    block = F.shiftright("_row", BLOCK_BITS)
+    rows = stored_in_buckets(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.monotonically_increasing_id().alias("_row"))
+                             .withColumn("_block", block), "template_rows", "_block")
     line = rows.select("_row", F.posexplode(F.split("_text", "\n", -1)).alias("_place", "_line")).where(F.trim("_line") != "")
     bare = F.btrim("_line", F.lit(BLANK))
     head = F.transform(F.slice(F.split(bare, BLANKS, DEPTH + 1), 1, DEPTH), masked)
@@ -86,7 +88,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     followers = kinds.join(left, "_kind").join(examples, "_leaf").where(same >= size * alike).select("_kind")
     gone = stored(found.where("_recurs").select("_kind").unionAll(followers).distinct(), "template_kinds_dropped")
     dropped = lines.join(gone, "_kind", "left_semi").groupBy("_row").agg(F.collect_set("_place").alias("_places"))
-    out = rows.join(stored(dropped, "template_drops"), "_row", "left")
+    drops = stored(dropped.select(block.alias("_near"), F.col("_row").alias("_from"), "_places"), "template_drops")
+    # Texts stay in their buckets and the few numbers come to them.  An equality of rows would make Spark deal the texts out again.
+    out = rows.join(drops.hint("shuffle_hash"), (F.col("_block") == F.col("_near")) & F.col("_row").between(F.col("_from"), F.col("_from")), "left")
     gone = F.coalesce("_places", F.array().cast("array<int>"))
     pieces = F.split("_text", "\n", -1)
     kept = F.when(F.size(gone) == 0, F.col("_text")).otherwise(

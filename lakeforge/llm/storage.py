@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Write ``df`` as ``stored`` does, dealt to buckets by ``key``, so that a join on ``key`` alone leaves its rows where they are.
+
+    A task writes one file for each bucket that it has rows of, so ``key`` should be the same for many neighbouring rows.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    for made in _notes:
+        made.append(path)
+    table = f"{name}_{uuid4().hex}"
+    df.write.option("compression", "zstd").option("path", path).bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table)
+    found = spark.table(table)
+    # The files stay; only their entry in the catalog goes.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 @contextmanager
 def tables_made() -> Iterator[list[str]]:
     """The folders that ``stored`` writes within the block."""

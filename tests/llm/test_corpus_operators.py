@@ -113,6 +113,19 @@ def test_templates_with_equal_leading_words_are_told_apart(spark):
     assert got == {i: int(text not in plain) for i, text in rows}
 
 
+def test_texts_are_not_shuffled_to_lose_their_templates(spark):
+    rows = [(i, f"{sentence(i, 12)}\nPage {i} of 90 printed today") for i in range(40)]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        freed = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+        assert {r.doc_id: r.text for r in freed.collect()} == {i: sentence(i, 12) for i in range(40)}
+        plan = freed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert plan.count("Exchange hashpartitioning(_near") == plan.count("Exchange ") > 0
+
+
 def test_reordered_passages_leak(spark):
     item = sentence(7, 60).split()
     rows = [(1, sentence(8, 300) + " " + " ".join(item[30:] + item[:30]) + " end"), (2, sentence(9, 300)), (3, " ".join(item[:20])), (4, None), (None, " ".join(item))]
