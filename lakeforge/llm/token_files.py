@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,30 +30,30 @@ KNOWN_PIECES = 800_000
 
 # Bytes taken by each of the four numbers under a control byte.
 SIZES = np.array([[(c >> (2 * k) & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
+USED = (np.arange(4) < SIZES[:, :, None]).reshape(256, 16)
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
-    n = numbers.astype("<u4")
-    size = 1 + (n > 0xFF).astype(np.uint8) + (n > 0xFFFF) + (n > 0xFFFFFF)
-    codes = np.zeros(-(-len(n) // 4) * 4, dtype=np.uint8)
-    codes[: len(n)] = size - 1
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
-    used = np.arange(4) < size[:, None]
-    return control.astype(np.uint8).tobytes(), n.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    n = np.zeros(-(-len(numbers) // 4) * 4, dtype="<u4")
+    n[: len(numbers)] = numbers
+    codes = ((n > 0xFF).view(np.uint8) + (n > 0xFFFF) + (n > 0xFFFFFF)).view("<u4")
+    # Two bits of each of four bytes, brought together in the lowest one.
+    control = (codes | codes >> 6 | codes >> 12 | codes >> 18).astype(np.uint8)
+    used = USED[control].ravel()[: 4 * len(numbers)]
+    return control.tobytes(), n.view(np.uint8)[: len(used)][used].tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` numbers that ``pack`` was given."""
-    size = SIZES[np.frombuffer(control, np.uint8)].ravel()[:count]
-    out = np.zeros((count, 4), dtype=np.uint8)
-    out[np.arange(4) < size[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").ravel()
+    out = np.zeros(4 * count, dtype=np.uint8)
+    out[USED[np.frombuffer(control, np.uint8)].ravel()[: 4 * count]] = np.frombuffer(data, np.uint8)
+    return out.view("<u4")
 
 
 # Byte-level vocabularies write each byte as a visible character: printable ones as themselves, all others from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+VISIBLE = "".join(map(chr, (b if b in PRINTABLE else 256 + sum(c not in PRINTABLE for c in range(b)) for b in range(256))))
 
 
 class Pieces(dict):
@@ -65,7 +66,7 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if piece.removeprefix(" ").isalpha():
             # A single word is not cut further, so its merges can be asked for directly.
-            found = [token.id for token in self.merges.tokenize(piece.encode().decode("latin-1").translate(VISIBLE))]
+            found = [token.id for token in self.merges.tokenize(charmap_decode(piece.encode(), "strict", VISIBLE)[0])]
         else:
             found = self.tokenizer.encode(piece, add_special_tokens=False).ids
         ids = self[piece] = array("I", found).tobytes()
@@ -131,11 +132,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, home: str, id_col: str = "doc_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for raw, n in zip(batch["ids"].to_pylist(), batch["n_tokens"].to_pylist()):
-                own = np.bincount(_ids(raw, n))
-                if len(own) > len(total):
-                    total = np.pad(total, (0, len(own) - len(total)))
-                total[: len(own)] += own
+            own = np.bincount(np.concatenate([_ids(raw, n) for raw, n in zip(batch["ids"].to_pylist(), batch["n_tokens"].to_pylist())] or [np.empty(0, "<u2")]))
+            if len(own) > len(total):
+                total = np.pad(total, (0, len(own) - len(total)))
+            total[: len(own)] += own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "n"])
 
